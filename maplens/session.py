@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark import StorageLevel
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for.  Applied only where the user has not
@@ -20,7 +22,13 @@ _CONFIGURED_FLAG = "spark.maplens.configured"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply DEFAULTS once per session, keeping values the user set."""
+    """Apply DEFAULTS once per session, keeping values the user set.
+
+    The package is also registered for by-value pickling, so the few
+    Python functions that run inside tasks reach the workers with the job
+    itself and the workers need no installed copy of this library.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules["maplens"])
     if spark.conf.get(_CONFIGURED_FLAG, "false") == "true":
         return spark
     for key, value in DEFAULTS.items():
@@ -50,16 +58,31 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/maplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+    """Compute ``df`` once and keep the rows for the next steps.
 
-    With a shared checkpoint folder this is a reliable checkpoint, which
-    survives the loss of executors and keeps the output partitioning.
-    Without one the rows are persisted (memory, then disk) and lost blocks
-    are recomputed from lineage.
+    The rows are persisted (memory, then disk) and computed eagerly.  With
+    ``reliable`` and a shared checkpoint folder, they are then written as a
+    reliable checkpoint from the persisted blocks (so the plan runs once),
+    which cuts the lineage and survives the loss of executors; the
+    persisted copy is then released.  Iterative operators pass
+    ``reliable=False`` for most rounds and checkpoint every few rounds.
     """
-    if checkpoint_root(df.sparkSession) is not None:
-        if df.sparkSession.sparkContext.getCheckpointDir() is None:
-            df.sparkSession.sparkContext.setCheckpointDir(checkpoint_root(df.sparkSession))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    root = checkpoint_root(spark)
+    if not reliable or root is None:
+        kept.count()
+        return kept
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    cut = kept.checkpoint(eager=True)
+    kept.unpersist(blocking=False)
+    return cut
+
+
+def release(*frames: DataFrame) -> None:
+    """Drop persisted copies that later steps no longer read."""
+    for f in frames:
+        if f is not None and f.storageLevel.useMemory | f.storageLevel.useDisk:
+            f.unpersist(blocking=False)
