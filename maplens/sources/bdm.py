@@ -119,6 +119,7 @@ class BdmCorpus:
             "project",
             "folder_name",
             "exported_at",
+            "landed_at",
             F.transform(
                 _arr(F.col("doc.`mapping:Mapping`")),
                 lambda m: F.struct(
@@ -182,7 +183,7 @@ class BdmCorpus:
             )),
         )
         return maps.select(
-            "doc_id", "project", "folder_name", "exported_at", F.posexplode(with_offsets).alias("m_idx", "e")
+            "doc_id", "project", "folder_name", "exported_at", "landed_at", F.posexplode(with_offsets).alias("m_idx", "e")
         ).select(
             "doc_id",
             F.col("e.mapping_name").alias("mapping_name"),
@@ -191,6 +192,7 @@ class BdmCorpus:
             "project",
             "folder_name",
             "exported_at",
+            "landed_at",
             F.col("e.m").alias("m"),
             F.col("e.ports").alias("ports"),
             F.col("e.tx_offset").alias("tx_offset"),
@@ -229,6 +231,7 @@ class BdmCorpus:
             F.first("project").alias("project"),
             F.first("folder_name").alias("folder_name"),
             F.first("exported_at").alias("exported_at"),
+            F.first("landed_at").alias("landed_at"),
             F.sum(F.size(_arr(F.col("m.transformations.AbstractTransformation")))).cast("int").alias("n_transformations"),
             F.sum(F.size(_arr(F.col("m.instances.Instance")))).cast("int").alias("n_instances"),
             F.sum(F.size("ports")).cast("int").alias("n_ports"),

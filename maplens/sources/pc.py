@@ -25,11 +25,6 @@ from maplens.sources.xml_schemas import PC_DOCUMENT
 KEY = ["doc_id", "mapping_name"]
 
 
-def to_bigint(name: str) -> F.Column:
-    """``name`` (a string column) as bigint, NULL when it is not an integer."""
-    return F.expr(f"try_cast({name} AS BIGINT)")
-
-
 class PcCorpus:
     """The PC model of a landed ``pc_exports`` table."""
 
@@ -95,6 +90,7 @@ class PcCorpus:
         maps = self.accepted.select(
             "doc_id",
             "exported_at",
+            "landed_at",
             F.flatten(
                 F.transform(
                     F.coalesce(F.col("doc.REPOSITORY"), F.array()),
@@ -150,11 +146,12 @@ class PcCorpus:
                 ),
             ),
         )
-        return maps.select("doc_id", "exported_at", F.posexplode(offsets).alias("m_idx", "e")).select(
+        return maps.select("doc_id", "exported_at", "landed_at", F.posexplode(offsets).alias("m_idx", "e")).select(
             "doc_id",
             F.col("e.mapping_name").alias("mapping_name"),
             "m_idx",
             "exported_at",
+            "landed_at",
             F.col("e.repository_name").alias("repository_name"),
             F.col("e.folder_name").alias("folder_name"),
             F.col("e.m").alias("m"),
@@ -174,6 +171,7 @@ class PcCorpus:
             F.first("repository_name").alias("repository"),
             F.first("folder_name").alias("folder_name"),
             F.first("exported_at").alias("exported_at"),
+            F.first("landed_at").alias("landed_at"),
             F.sum(F.size(F.coalesce(F.col("m.INSTANCE"), F.array()))).cast("int").alias("n_instances"),
             F.sum(F.size(F.coalesce(F.col("m.TRANSFORMATION"), F.array()))).cast("int").alias("n_transformations"),
             F.sum(
