@@ -16,6 +16,7 @@ from collections import deque
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def adjacency(src, dst) -> dict[str, list[str]]:
@@ -97,4 +98,8 @@ def per_mapping(nodes: DataFrame, edges: DataFrame, key: list[str], fn, schema:
     def run(k, npdf: pd.DataFrame, epdf: pd.DataFrame) -> pd.DataFrame:
         return fn(k, npdf, epdf)
 
-    return nodes.groupBy(*key).cogroup(edges.groupBy(*key)).applyInPandas(run, schema)
+    # The two sides often derive from one parsed table; fresh aliases keep
+    # their grouping columns apart.
+    left = nodes.select(*[F.col(c).alias(c) for c in nodes.columns])
+    right = edges.select(*[F.col(c).alias(c) for c in edges.columns])
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(run, schema)
