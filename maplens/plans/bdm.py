@@ -397,24 +397,27 @@ def report_target_field_mapping_of(b: BdmCorpus) -> DataFrame:
 
 
 _EDGE = ["from_tx", "from_kind", "from_group", "to_tx", "to_kind", "to_group"]
-_EDGE_OUT = [
-    F.col("from_tx").alias("from_transformation"),
-    F.col("from_kind").alias("from_type"),
-    "from_group",
-    F.col("to_tx").alias("to_transformation"),
-    F.col("to_kind").alias("to_type"),
-    "to_group",
-]
+
+
+def _edge_out() -> list:
+    return [
+        F.col("from_tx").alias("from_transformation"),
+        F.col("from_kind").alias("from_type"),
+        "from_group",
+        F.col("to_tx").alias("to_transformation"),
+        F.col("to_kind").alias("to_type"),
+        "to_group",
+    ]
 
 
 def report_transformation_lineage_of(b: BdmCorpus) -> DataFrame:
-    return port_neighbours_of(b).select("doc_id", "mapping_name", *_EDGE).distinct().select("doc_id", "mapping_name", *_EDGE_OUT)
+    return port_neighbours_of(b).select("doc_id", "mapping_name", *_EDGE).distinct().select("doc_id", "mapping_name", *_edge_out())
 
 
 def report_ports_rename_of(b: BdmCorpus) -> DataFrame:
     links = port_neighbours_of(b).filter((F.col("from_port") != F.col("to_port")) & ~F.col("to_kind").eqNullSafe("target"))
     return _pairs_by_to_pos(links, ["doc_id", "mapping_name", *_EDGE], "port_trans").select(
-        "doc_id", "mapping_name", *_EDGE_OUT, "port_trans"
+        "doc_id", "mapping_name", *_edge_out(), "port_trans"
     )
 
 

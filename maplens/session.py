@@ -48,13 +48,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for a written table."""
+    """A fresh folder for a written table.
+
+    It lies below the shared checkpoint folder, or below the SQL warehouse
+    folder when no checkpoint folder is set; both are cluster-wide locations.
+    """
     root = checkpoint_root(spark)
     if root is None:
-        raise RuntimeError(
-            "no shared folder for written tables: set spark.checkpoint.dir "
-            "or pass an explicit output path"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{root}/maplens/{name}-{uuid.uuid4().hex[:12]}"
 
 
