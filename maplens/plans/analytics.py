@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import HashingTF, MinHashLSH, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF, MinHashLSH, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,13 @@ from maplens.plans.graph import MappingGraphs
 
 EFFORT_CLASSES = ["low", "medium", "high", "very_high"]
 
+# Structural features the effort model uses: graph size and depth, field and
+# expression counts, and the counts of the costlier transformation kinds.
+EFFORT_FEATURES = [
+    "n_nodes", "n_edges", "max_depth", "n_fields", "n_expressions",
+    "joiner", "aggregator", "expression", "sqltx", "lookup", "lookup_procedure",
+]
+
 
 def complexity_metrics(corpora: Corpora) -> DataFrame:
     """Size and shape of every current mapping."""
@@ -25,7 +32,7 @@ def complexity_metrics(corpora: Corpora) -> DataFrame:
         F.sum(F.col("is_target").cast("int")).alias("n_targets"),
     )
     edges = g.edges.groupBy(*MK).agg(F.count("*").alias("n_edges"))
-    depth = g._structure.groupBy(*MK).agg(F.max(F.when(~F.col("cyclic"), F.col("depth"))).alias("max_depth"))
+    depth = g.step_order_complete().groupBy(*MK).agg(F.max("depth").alias("max_depth"))
     ports = corpora.ports.groupBy(*MK).agg(
         F.count("*").alias("n_fields"),
         F.sum((F.col("expression").isNotNull() & ~F.col("expression").eqNullSafe(F.col("port_name"))).cast("int")).alias("n_expressions"),
@@ -128,22 +135,27 @@ def effort_labels(corpora: Corpora, reviews: DataFrame) -> DataFrame:
     return m.join(latest, ["dialect", "doc_id", "name_key"]).select(*MK, "label")
 
 
-def effort_pipeline(feature_cols: list[str], seed: int = 7) -> Pipeline:
+def effort_pipeline(feature_cols: list[str]) -> Pipeline:
+    """Standardised features into a regularised multinomial logistic regression.
+
+    Labels are few (about one mapping in six is reviewed), so a small linear
+    model over a compact feature set generalises better than deep trees.
+    """
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep"),
-            VectorAssembler(inputCols=feature_cols, outputCol="features"),
-            RandomForestClassifier(labelCol="y", featuresCol="features", numTrees=60, maxDepth=6, seed=seed),
+            VectorAssembler(inputCols=feature_cols, outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(labelCol="y", featuresCol="features", maxIter=200, regParam=0.1),
         ]
     )
 
 
-def effort_model(corpora: Corpora, reviews: DataFrame, seed: int = 7) -> DataFrame:
+def effort_model(corpora: Corpora, reviews: DataFrame) -> DataFrame:
     """Train on labelled mappings, predict every current mapping without a label."""
     feats = effort_features(corpora)
-    feature_cols = [c for c in feats.columns if c not in MK]
     labelled = feats.join(effort_labels(corpora, reviews), MK)
-    model = effort_pipeline(feature_cols, seed).fit(labelled)
+    model = effort_pipeline(EFFORT_FEATURES).fit(labelled)
     labels = model.stages[0].labels
     cur = corpora.current.select(*NK, "doc_id")
     todo = cur.join(labelled.select(*MK), MK, "left_anti").join(feats, MK)
@@ -160,10 +172,9 @@ def effort_model(corpora: Corpora, reviews: DataFrame, seed: int = 7) -> DataFra
 def holdout_accuracy(corpora: Corpora, reviews: DataFrame, seed: int = 7) -> tuple[float, float]:
     """(accuracy, majority-class rate) on a random fifth of labelled mappings."""
     feats = effort_features(corpora)
-    feature_cols = [c for c in feats.columns if c not in MK]
     labelled = feats.join(effort_labels(corpora, reviews), MK)
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = effort_pipeline(feature_cols, seed).fit(train)
+    model = effort_pipeline(EFFORT_FEATURES).fit(train)
     labels = model.stages[0].labels
     pred = model.transform(test).withColumn(
         "predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1)

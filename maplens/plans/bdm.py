@@ -78,12 +78,10 @@ def instance_ports_of(b: BdmCorpus) -> DataFrame:
 def instance_edges_of(b: BdmCorpus) -> DataFrame:
     """Outline links resolved to instance names and kinds; unknown ids dropped."""
     links = b.outline_links.filter(F.col("to_id").isNotNull())
-    src = b.instances.select(*KEY, F.col("instance_id").alias("from_id"), F.col("instance_name").alias("from_instance"), F.col("kind").alias("from_kind"))
     dst = b.instances.select(*KEY, F.col("instance_id").alias("to_id"), F.col("instance_name").alias("to_instance"), F.col("kind").alias("to_kind"))
-    # from side: the link's own instance (name and id) with its kind
+    # the from side is the link's own instance, whose kind the link row carries
     return (
         links.join(dst, [*KEY, "to_id"], "inner")
-        .join(src, [*KEY, "from_id"], "left")
         .select(
             F.col("doc_id").cast("bigint"),
             "mapping_name",

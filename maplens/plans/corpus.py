@@ -447,21 +447,30 @@ def review_sample(corpora: Corpora, per_stratum: int = 5, seed: int = 42, bucket
 
 
 def current_mapping_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge all landed exports into the version table and return current versions."""
-    from maplens.session import scratch_path
+    """Merge all landed exports into the version table and return current versions.
+
+    ``table_dir`` holds the version table between runs; merging the same
+    input again leaves it unchanged.  The merged rows are materialised
+    before the table is overwritten, so the write never reads its own output.
+    """
+    from maplens.session import materialize, scratch_path
 
     c = Corpora(spark, base_dir)
-    path = table_dir or scratch_path(spark, "current_mapping_versions")
-    try:
-        existing = spark.read.parquet(path)
-    except Exception:
-        existing = None
-    merged = merge_current(existing, c.mappings)
-    merged.write.mode("overwrite").parquet(path + ".next")
-    versions = spark.read.parquet(path + ".next")
+    path = f"{(table_dir or scratch_path(spark, 'current_mappings')).rstrip('/')}/versions"
+    existing = _read_if_present(spark, path)
+    merged = materialize(merge_current(existing, c.mappings))
+    merged.write.mode("overwrite").parquet(path)
+    versions = spark.read.parquet(path)
     return current_versions(versions).select(*NK, "doc_id", "exported_at", "n_versions")
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return spark.read.parquet(path) if fs.exists(hadoop_path) else None
+
+
 def mapping_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return version_history(Corpora(spark, base_dir).mappings)
 

@@ -282,8 +282,9 @@ class BdmCorpus:
             *KEY,
             "instance_name",
             F.col("instance_id").alias("from_id"),
+            F.col("kind").alias("from_kind"),
             F.explode_outer("links").alias("l"),
-        ).select(*KEY, "instance_name", "from_id", F.col("l._toInstance").alias("to_id"))
+        ).select(*KEY, "instance_name", "from_id", "from_kind", F.col("l._toInstance").alias("to_id"))
 
     @cached_property
     def instance_ports(self) -> DataFrame:
@@ -379,7 +380,7 @@ class BdmCorpus:
             "transformations": self.transformations.drop("t"),
             "instances": self.instances.drop("links"),
             "ports": self.instance_ports,
-            "links": self.outline_links,
+            "links": self.outline_links.drop("from_kind"),
             "endpoints": self.endpoints,
             "port_catalog": self.port_catalog,
         }
