@@ -21,7 +21,7 @@ from maplens.operators.mapping_graph import per_mapping
 from maplens.plans import bdm as bdm_plans
 from maplens.plans import pc as pc_plans
 from maplens.plans.corpus import NK, Corpora
-from maplens.session import materialize
+from maplens.session import keep, materialize
 
 MK = ["dialect", "doc_id", "mapping_name"]
 
@@ -133,7 +133,7 @@ class Lineage:
             "target_instance string, target_field string, min_links int"
         )
         t = self.terminal_instances.select(*MK, "instance", "role").distinct()
-        return materialize(per_mapping(self.field_edges, t, MK, search, schema))
+        return keep(per_mapping(self.field_edges, t, MK, search, schema))
 
     # -- table dependencies ---------------------------------------------------------------
 
@@ -186,7 +186,7 @@ class Lineage:
         e = self.instance_edges.join(cur.select(*MK), MK, "left_semi")
         schema = "dialect string, doc_id bigint, mapping_name string, source_object string, target_object string"
         deps = per_mapping(e, t, MK, search, schema)
-        return materialize(
+        return keep(
             deps.join(cur, MK).select("dialect", "repository", "folder", "mapping_name", "doc_id", "source_object", "target_object").distinct()
         )
 
@@ -211,10 +211,10 @@ class Lineage:
         writes = deps.select(*NK, F.col("target_object").alias("o")).distinct()
         mappings = deps.select(*NK).distinct()
         mkey = F.struct(*NK)
-        reads = materialize(reads.select(mkey.alias("m"), "o"))
-        writes = materialize(writes.select(mkey.alias("m"), "o"))
+        reads = keep(reads.select(mkey.alias("m"), "o"))
+        writes = keep(writes.select(mkey.alias("m"), "o"))
         # does m write the objects it reads?
-        reads = materialize(reads.join(writes.withColumn("self_writes", F.lit(1)), ["m", "o"], "left").fillna(0, ["self_writes"]))
+        reads = keep(reads.join(writes.withColumn("self_writes", F.lit(1)), ["m", "o"], "left").fillna(0, ["self_writes"]))
         assigned = None
         rounds = 0
         while True:
@@ -268,7 +268,7 @@ class Lineage:
         member = deps.select(mkey.alias("m"), F.col("source_object").alias("o")).unionByName(
             deps.select(mkey.alias("m"), F.col("target_object").alias("o"))
         ).distinct()
-        member = materialize(member)
+        member = keep(member)
         m_label = materialize(member.groupBy("m").agg(F.min("o").alias("label")))
         while True:
             o_label = member.join(m_label, "m").groupBy("o").agg(F.min("label").alias("label"))

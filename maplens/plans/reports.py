@@ -8,13 +8,15 @@ long table of cells for all reports of both dialects.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maplens.plans import bdm as bdm_plans
 from maplens.plans import pc as pc_plans
 from maplens.plans.graph import MappingGraphs, report_main_of
-from maplens.session import scratch_path
+from maplens.session import keep, scratch_path
 from maplens.sources.bdm import BdmCorpus
 from maplens.sources.pc import PcCorpus
 from maplens.sources.sinks import write_report
@@ -140,10 +142,19 @@ def bdm_reports(b: BdmCorpus, graphs: MappingGraphs) -> dict[str, DataFrame]:
     }
 
 
-def write_reports(reports: dict[str, DataFrame], headers: dict[str, list[tuple[str, str]]], out_dir: str) -> None:
-    """One headed CSV folder per report, written even when empty."""
-    for name, df in reports.items():
-        write_report(df, [("doc_id", "doc_id"), *headers[name]], f"{out_dir.rstrip('/')}/{name}")
+def write_reports(
+    reports: dict[str, DataFrame], headers: dict[str, list[tuple[str, str]]], out_dir: str, parallel: int = 8
+) -> None:
+    """One headed CSV folder per report, written even when empty.
+
+    The writes are independent Spark jobs; they are submitted from a few
+    driver threads so that the cluster runs them side by side.
+    """
+    def write(name: str) -> None:
+        write_report(reports[name], [("doc_id", "doc_id"), *headers[name]], f"{out_dir.rstrip('/')}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(reports)))) as pool:
+        list(pool.map(write, reports))
 
 
 def manifest(mappings: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
@@ -185,10 +196,14 @@ def cells(sheet: str, report: DataFrame) -> DataFrame:
 
 
 def pc_mapping_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write all thirteen PC reports as CSV folders; return the manifest."""
+    """Write all thirteen PC reports as CSV folders; return the manifest.
+
+    Each report is persisted as it is written, so the manifest counts read
+    the kept rows instead of computing the reports again.
+    """
     pc = PcCorpus.load(spark, base_dir)
     graphs = MappingGraphs(pc, None)
-    reports = pc_reports(pc, PcWorkflows.load(spark, base_dir).session_connections, graphs)
+    reports = {k: keep(v) for k, v in pc_reports(pc, PcWorkflows.load(spark, base_dir).session_connections, graphs).items()}
     write_reports(reports, PC_HEADERS, out_dir or scratch_path(spark, "pc_reports"))
     return manifest(pc.mappings, reports)
 
@@ -200,7 +215,7 @@ def bdm_mapping_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     b = BdmCorpus.load(spark, base_dir)
     graphs = MappingGraphs(None, b)
-    reports = bdm_reports(b, graphs)
+    reports = {k: keep(v) for k, v in bdm_reports(b, graphs).items()}
     out = out_dir or scratch_path(spark, "bdm_reports")
     write_reports(reports, BDM_HEADERS, out)
     bdm_plans.unresolved_ports_of(b).write.mode("overwrite").parquet(f"{out}/unresolved_ports")

@@ -82,6 +82,16 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     return cut
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Persist ``df`` (memory, then disk) for reuse by later steps, lazily.
+
+    For tables with short lineage (a parse, a projection of it): blocks lost
+    with an executor are recomputed from that lineage, and no extra job runs
+    until the first step that reads the table.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def release(*frames: DataFrame) -> None:
     """Drop persisted copies that later steps no longer read."""
     for f in frames:

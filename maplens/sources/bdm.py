@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maplens.functions import datatype_of, kind_of, system_of
-from maplens.session import configure, materialize
+from maplens.session import configure, keep
 from maplens.sources.documents import parse_documents, quarantine_rows, read_table
 from maplens.sources.xml_schemas import BDM_DOCUMENT
 
@@ -93,7 +93,7 @@ class BdmCorpus:
     def __init__(self, exports: DataFrame):
         configure(exports.sparkSession)
         parsed = parse_documents(exports, "doc_id", BDM_DOCUMENT, keep=["project", "folder_name", "exported_at"])
-        self.documents = materialize(parsed)
+        self.documents = keep(parsed)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "BdmCorpus":

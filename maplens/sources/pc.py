@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.session import configure, materialize
+from maplens.session import configure, keep
 from maplens.sources.documents import parse_documents, quarantine_rows, read_table
 from maplens.sources.xml_schemas import PC_DOCUMENT
 
@@ -33,7 +33,7 @@ class PcCorpus:
         parsed = parse_documents(
             exports, "doc_id", PC_DOCUMENT, keep=["repository", "folder_name", "exported_at"]
         )
-        self.documents = materialize(parsed)
+        self.documents = keep(parsed)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "PcCorpus":

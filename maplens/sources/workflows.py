@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.session import configure, materialize
+from maplens.session import configure, keep
 from maplens.sources.documents import parse_documents, quarantine_rows, read_table
 from maplens.sources.xml_schemas import PC_WORKFLOW_DOCUMENT
 
@@ -18,7 +18,7 @@ class PcWorkflows:
     def __init__(self, workflows: DataFrame):
         configure(workflows.sparkSession)
         parsed = parse_documents(workflows, "wf_doc_id", PC_WORKFLOW_DOCUMENT, keep=["doc_id"])
-        self.documents = materialize(parsed)
+        self.documents = keep(parsed)
 
     @classmethod
     def load(cls, spark: SparkSession, base_dir: str) -> "PcWorkflows":
