@@ -173,7 +173,10 @@ def holdout_accuracy(corpora: Corpora, reviews: DataFrame, seed: int = 7) -> tup
     """(accuracy, majority-class rate) on a random fifth of labelled mappings."""
     feats = effort_features(corpora)
     labelled = feats.join(effort_labels(corpora, reviews), MK)
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
+    # a fifth chosen by a seeded hash of the mapping key: reproducible
+    # whatever the row order of the input
+    fold = F.pmod(F.xxhash64(F.lit(seed), *MK), F.lit(5))
+    train, test = labelled.filter(fold != 0), labelled.filter(fold == 0)
     model = effort_pipeline(EFFORT_FEATURES).fit(train)
     labels = model.stages[0].labels
     pred = model.transform(test).withColumn(

@@ -249,15 +249,17 @@ class BdmCorpus:
     def transformations(self) -> DataFrame:
         e = self.mapping_elements
         t = e.select(*KEY, "tx_offset", F.posexplode(F.col("m.transformations.AbstractTransformation")).alias("p", "t"))
-        return t.select(
-            *KEY,
-            (F.col("tx_offset") + F.col("p") + 1).cast("int").alias("pos"),
-            any_id(F.col("t")).alias("tx_id"),
-            F.col("t._name").alias("tx_name"),
-            any_type(F.col("t")).alias("tx_type"),
-            kind_of(any_type(F.col("t"))).alias("kind"),
-            F.col("t._dso").alias("dso_id"),
-            "t",
+        return keep(
+            t.select(
+                *KEY,
+                (F.col("tx_offset") + F.col("p") + 1).cast("int").alias("pos"),
+                any_id(F.col("t")).alias("tx_id"),
+                F.col("t._name").alias("tx_name"),
+                any_type(F.col("t")).alias("tx_type"),
+                kind_of(any_type(F.col("t"))).alias("kind"),
+                F.col("t._dso").alias("dso_id"),
+                "t",
+            )
         )
 
     @cached_property
@@ -274,7 +276,9 @@ class BdmCorpus:
         kinds = self.transformations.groupBy(*KEY, F.col("tx_name").alias("instance_name")).agg(
             F.min_by("kind", "pos").alias("kind")
         )
-        return i.join(kinds, [*KEY, "instance_name"], "left")
+        return keep(
+            i.join(kinds, [*KEY, "instance_name"], "left")
+        )
 
     @cached_property
     def outline_links(self) -> DataFrame:
@@ -289,15 +293,17 @@ class BdmCorpus:
     @cached_property
     def instance_ports(self) -> DataFrame:
         e = self.mapping_elements
-        return e.select(*KEY, "port_offset", F.posexplode("ports").alias("p", "x")).select(
-            *KEY,
-            (F.col("port_offset") + F.col("p") + 1).cast("int").alias("pos"),
-            F.col("x.instance_name").alias("instance_name"),
-            F.col("x.port_id").alias("port_id"),
-            F.col("x.parent_port_id").alias("parent_port_id"),
-            F.col("x.field_id").alias("field_id"),
-            F.col("x.from_port").alias("from_port"),
-            F.col("x.to_ports").alias("to_ports"),
+        return keep(
+            e.select(*KEY, "port_offset", F.posexplode("ports").alias("p", "x")).select(
+                *KEY,
+                (F.col("port_offset") + F.col("p") + 1).cast("int").alias("pos"),
+                F.col("x.instance_name").alias("instance_name"),
+                F.col("x.port_id").alias("port_id"),
+                F.col("x.parent_port_id").alias("parent_port_id"),
+                F.col("x.field_id").alias("field_id"),
+                F.col("x.from_port").alias("from_port"),
+                F.col("x.to_ports").alias("to_ports"),
+            )
         )
 
     @cached_property
@@ -322,23 +328,25 @@ class BdmCorpus:
             *KEY, "pos", "tx_name", "tx_type", "kind", F.posexplode("fields").alias("field_pos", "f")
         ).withColumn("field_pos", F.col("field_pos") + 1_000_000)
         fields = own.unionByName(flat)
-        return fields.select(
-            *KEY,
-            F.col("pos").alias("tx_pos"),
-            "field_pos",
-            "tx_name",
-            "tx_type",
-            "kind",
-            F.col("f.family").alias("family"),
-            F.col("f.group_name").alias("group_name"),
-            F.col("f.port_name").alias("port_name"),
-            F.col("f.port_id").alias("port_id"),
-            datatype_of(F.col("f.field_type")).alias("datatype"),
-            F.expr("try_cast(f.precision AS BIGINT)").alias("precision"),
-            F.expr("try_cast(f.scale AS BIGINT)").alias("scale"),
-            F.coalesce(F.col("f.input") == "true", F.lit(False)).alias("is_input"),
-            F.coalesce(F.col("f.output") == "true", F.lit(False)).alias("is_output"),
-            F.col("f.expression").alias("expression"),
+        return keep(
+            fields.select(
+                *KEY,
+                F.col("pos").alias("tx_pos"),
+                "field_pos",
+                "tx_name",
+                "tx_type",
+                "kind",
+                F.col("f.family").alias("family"),
+                F.col("f.group_name").alias("group_name"),
+                F.col("f.port_name").alias("port_name"),
+                F.col("f.port_id").alias("port_id"),
+                datatype_of(F.col("f.field_type")).alias("datatype"),
+                F.expr("try_cast(f.precision AS BIGINT)").alias("precision"),
+                F.expr("try_cast(f.scale AS BIGINT)").alias("scale"),
+                F.coalesce(F.col("f.input") == "true", F.lit(False)).alias("is_input"),
+                F.coalesce(F.col("f.output") == "true", F.lit(False)).alias("is_output"),
+                F.col("f.expression").alias("expression"),
+            )
         )
 
     @cached_property
@@ -372,7 +380,9 @@ class BdmCorpus:
             F.lit(None).cast("string").alias("table_id"),
             F.when(use_writer, F.col("writer_directory")).otherwise(F.col("reader_directory")).alias("directory"),
         )
-        return relational.unionByName(flat).distinct()
+        return keep(
+            relational.unionByName(flat).distinct()
+        )
 
     def model_tables(self) -> dict[str, DataFrame]:
         return {

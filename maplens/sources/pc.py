@@ -187,41 +187,47 @@ class PcCorpus:
     @cached_property
     def instances(self) -> DataFrame:
         e = self.mapping_elements
-        return e.select(*KEY, "inst_offset", F.posexplode(F.col("m.INSTANCE")).alias("p", "i")).select(
-            *KEY,
-            (F.col("inst_offset") + F.col("p") + 1).cast("int").alias("pos"),
-            F.col("i._NAME").alias("instance_name"),
-            F.col("i._TYPE").alias("instance_type"),
-            F.col("i._TRANSFORMATION_NAME").alias("transformation_name"),
-            F.col("i._TRANSFORMATION_TYPE").alias("transformation_type"),
+        return keep(
+            e.select(*KEY, "inst_offset", F.posexplode(F.col("m.INSTANCE")).alias("p", "i")).select(
+                *KEY,
+                (F.col("inst_offset") + F.col("p") + 1).cast("int").alias("pos"),
+                F.col("i._NAME").alias("instance_name"),
+                F.col("i._TYPE").alias("instance_type"),
+                F.col("i._TRANSFORMATION_NAME").alias("transformation_name"),
+                F.col("i._TRANSFORMATION_TYPE").alias("transformation_type"),
+            )
         )
 
     @cached_property
     def connectors(self) -> DataFrame:
         e = self.mapping_elements
-        return e.select(*KEY, "conn_offset", F.posexplode(F.col("m.CONNECTOR")).alias("p", "c")).select(
-            *KEY,
-            (F.col("conn_offset") + F.col("p") + 1).cast("int").alias("pos"),
-            F.col("c._FROMINSTANCE").alias("from_instance"),
-            F.col("c._FROMINSTANCETYPE").alias("from_type"),
-            F.col("c._FROMFIELD").alias("from_field"),
-            F.col("c._TOINSTANCE").alias("to_instance"),
-            F.col("c._TOINSTANCETYPE").alias("to_type"),
-            F.col("c._TOFIELD").alias("to_field"),
+        return keep(
+            e.select(*KEY, "conn_offset", F.posexplode(F.col("m.CONNECTOR")).alias("p", "c")).select(
+                *KEY,
+                (F.col("conn_offset") + F.col("p") + 1).cast("int").alias("pos"),
+                F.col("c._FROMINSTANCE").alias("from_instance"),
+                F.col("c._FROMINSTANCETYPE").alias("from_type"),
+                F.col("c._FROMFIELD").alias("from_field"),
+                F.col("c._TOINSTANCE").alias("to_instance"),
+                F.col("c._TOINSTANCETYPE").alias("to_type"),
+                F.col("c._TOFIELD").alias("to_field"),
+            )
         )
 
     @cached_property
     def transformations(self) -> DataFrame:
         """Used transformations: inside the mapping first, then folder-level."""
         e = self.mapping_elements
-        return e.select(*KEY, "m_idx", "n_inside", F.posexplode("used_tx").alias("tx_pos", "t")).select(
-            *KEY,
-            "m_idx",
-            "tx_pos",
-            F.col("t._NAME").alias("tx_name"),
-            F.col("t._TYPE").alias("tx_type"),
-            F.when(F.col("tx_pos") < F.col("n_inside"), F.lit("mapping")).otherwise(F.lit("folder")).alias("defined_in"),
-            F.col("t").alias("t"),
+        return keep(
+            e.select(*KEY, "m_idx", "n_inside", F.posexplode("used_tx").alias("tx_pos", "t")).select(
+                *KEY,
+                "m_idx",
+                "tx_pos",
+                F.col("t._NAME").alias("tx_name"),
+                F.col("t._TYPE").alias("tx_type"),
+                F.when(F.col("tx_pos") < F.col("n_inside"), F.lit("mapping")).otherwise(F.lit("folder")).alias("defined_in"),
+                F.col("t").alias("t"),
+            )
         )
 
     @cached_property
@@ -229,57 +235,63 @@ class PcCorpus:
         """One row per TRANSFORMFIELD of a used transformation."""
         t = self.transformations
         p = t.select(*KEY, "m_idx", "tx_pos", "tx_name", "tx_type", F.posexplode("t.TRANSFORMFIELD").alias("p", "f"))
-        return p.select(
-            *KEY,
-            "m_idx",
-            "tx_pos",
-            "tx_name",
-            "tx_type",
-            (F.col("p") + 1).cast("int").alias("pos"),
-            F.col("f._NAME").alias("port_name"),
-            F.col("f._DATATYPE").alias("datatype"),
-            F.expr("try_cast(f._PRECISION AS BIGINT)").alias("precision"),
-            F.expr("try_cast(f._SCALE AS BIGINT)").alias("scale"),
-            F.col("f._PORTTYPE").alias("port_type"),
-            F.col("f._EXPRESSION").alias("expression"),
-            F.col("f._EXPRESSIONTYPE").alias("expression_type"),
-            F.col("f._SORTDIRECTION").alias("sort_direction"),
-            F.when(
-                F.col("tx_type") == "Joiner",
-                F.when(F.col("f._PORTTYPE").contains("/MASTER"), F.lit("Master")).otherwise(F.lit("Detail")),
+        return keep(
+            p.select(
+                *KEY,
+                "m_idx",
+                "tx_pos",
+                "tx_name",
+                "tx_type",
+                (F.col("p") + 1).cast("int").alias("pos"),
+                F.col("f._NAME").alias("port_name"),
+                F.col("f._DATATYPE").alias("datatype"),
+                F.expr("try_cast(f._PRECISION AS BIGINT)").alias("precision"),
+                F.expr("try_cast(f._SCALE AS BIGINT)").alias("scale"),
+                F.col("f._PORTTYPE").alias("port_type"),
+                F.col("f._EXPRESSION").alias("expression"),
+                F.col("f._EXPRESSIONTYPE").alias("expression_type"),
+                F.col("f._SORTDIRECTION").alias("sort_direction"),
+                F.when(
+                    F.col("tx_type") == "Joiner",
+                    F.when(F.col("f._PORTTYPE").contains("/MASTER"), F.lit("Master")).otherwise(F.lit("Detail")),
+                )
+                .otherwise(F.col("f._GROUP"))
+                .alias("group_name"),
+                F.col("f._REF_FIELD").alias("ref_field"),
             )
-            .otherwise(F.col("f._GROUP"))
-            .alias("group_name"),
-            F.col("f._REF_FIELD").alias("ref_field"),
         )
 
     @cached_property
     def properties(self) -> DataFrame:
         t = self.transformations
-        return t.select(*KEY, "m_idx", "tx_pos", "tx_name", "tx_type", F.posexplode("t.TABLEATTRIBUTE").alias("p", "a")).select(
-            *KEY,
-            "m_idx",
-            "tx_pos",
-            "tx_name",
-            "tx_type",
-            (F.col("p") + 1).cast("int").alias("pos"),
-            F.col("a._NAME").alias("name"),
-            F.col("a._VALUE").alias("value"),
+        return keep(
+            t.select(*KEY, "m_idx", "tx_pos", "tx_name", "tx_type", F.posexplode("t.TABLEATTRIBUTE").alias("p", "a")).select(
+                *KEY,
+                "m_idx",
+                "tx_pos",
+                "tx_name",
+                "tx_type",
+                (F.col("p") + 1).cast("int").alias("pos"),
+                F.col("a._NAME").alias("name"),
+                F.col("a._VALUE").alias("value"),
+            )
         )
 
     @cached_property
     def groups(self) -> DataFrame:
         t = self.transformations
-        return t.select(*KEY, "m_idx", "tx_pos", "tx_name", "tx_type", F.posexplode("t.GROUP").alias("p", "g")).select(
-            *KEY,
-            "m_idx",
-            "tx_pos",
-            "tx_name",
-            "tx_type",
-            (F.col("p") + 1).cast("int").alias("pos"),
-            F.col("g._NAME").alias("group_name"),
-            F.col("g._TYPE").alias("group_type"),
-            F.col("g._EXPRESSION").alias("expression"),
+        return keep(
+            t.select(*KEY, "m_idx", "tx_pos", "tx_name", "tx_type", F.posexplode("t.GROUP").alias("p", "g")).select(
+                *KEY,
+                "m_idx",
+                "tx_pos",
+                "tx_name",
+                "tx_type",
+                (F.col("p") + 1).cast("int").alias("pos"),
+                F.col("g._NAME").alias("group_name"),
+                F.col("g._TYPE").alias("group_type"),
+                F.col("g._EXPRESSION").alias("expression"),
+            )
         )
 
     @cached_property
