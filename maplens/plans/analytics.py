@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from maplens.plans.corpus import MK, NK, Corpora, embedded_sql
 from maplens.plans.graph import MappingGraphs
+from maplens.session import materialize
 
 EFFORT_CLASSES = ["low", "medium", "high", "very_high"]
 
@@ -152,9 +153,13 @@ def effort_pipeline(feature_cols: list[str]) -> Pipeline:
 
 
 def effort_model(corpora: Corpora, reviews: DataFrame) -> DataFrame:
-    """Train on labelled mappings, predict every current mapping without a label."""
-    feats = effort_features(corpora)
-    labelled = feats.join(effort_labels(corpora, reviews), MK)
+    """Train on labelled mappings, predict every current mapping without a label.
+
+    Features are checkpointed first: model fitting runs many small jobs, and
+    each would otherwise plan the whole parse-and-join lineage again.
+    """
+    feats = materialize(effort_features(corpora))
+    labelled = materialize(feats.join(effort_labels(corpora, reviews), MK))
     model = effort_pipeline(EFFORT_FEATURES).fit(labelled)
     labels = model.stages[0].labels
     cur = corpora.current.select(*NK, "doc_id")
@@ -171,8 +176,7 @@ def effort_model(corpora: Corpora, reviews: DataFrame) -> DataFrame:
 
 def holdout_accuracy(corpora: Corpora, reviews: DataFrame, seed: int = 7) -> tuple[float, float]:
     """(accuracy, majority-class rate) on a random fifth of labelled mappings."""
-    feats = effort_features(corpora)
-    labelled = feats.join(effort_labels(corpora, reviews), MK)
+    labelled = materialize(effort_features(corpora).join(effort_labels(corpora, reviews), MK))
     # a fifth chosen by a seeded hash of the mapping key: reproducible
     # whatever the row order of the input
     fold = F.pmod(F.xxhash64(F.lit(seed), *MK), F.lit(5))

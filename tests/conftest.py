@@ -19,6 +19,7 @@ def spark():
         .appName("maplens-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", ck)
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="maplens-test-wh-"))
