@@ -34,11 +34,11 @@ def find_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     digests = stored(docs.select(F.col(id_col).alias("id"), F.unhex(F.sha2(text, 256)).alias("digest")), "text-digests")
 
     # Candidates by a 64-bit key keep the sketch small; the exact count follows.
-    # The extra key 0 gives the sketch something to count in an empty table.
-    keys = digests.select(F.xxhash64("digest").alias("key")).union(digests.sparkSession.range(1))
+    # Sketches merge in two steps; both are grouped, as empty sketches cannot merge.
     frequent = (
-        keys.groupBy(F.spark_partition_id() % 64)
-        .agg(F.expr(f"approx_top_k_accumulate(key, {SKETCH_ITEMS})").alias("s"))
+        digests.groupBy((F.spark_partition_id() % 64).alias("part"))
+        .agg(F.expr(f"approx_top_k_accumulate(xxhash64(digest), {SKETCH_ITEMS})").alias("s"))
+        .groupBy((F.col("part") < 0).alias("all"))
         .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(s, {SKETCH_ITEMS}), {HEAVY_GROUPS})").alias("top"))
         .select(F.explode("top.item").alias("key"))
     )

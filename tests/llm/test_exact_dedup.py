@@ -35,5 +35,16 @@ def test_repeated_rows_keep_one_and_clashing_columns_are_ignored(spark):
     ]
 
 
+def test_few_rows_over_many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "doc_id long, text string").repartition(20)
+        assert {(r.doc_id, r.keep_id) for r in find_exact_copies(docs).collect()} == {(1, 1), (2, 1), (3, 3)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
 def test_empty_table(spark):
     assert find_exact_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
