@@ -158,7 +158,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
     share = max_rows / max(known.count(), 1)
     if share < 1:
         known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    texts = docs.select("doc_id", "text").join(known, "doc_id")
+    # At most about max_rows small rows, so the texts stay where they are read.
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     statistics = text_statistics(F.col("text"))
     return fit_rules(texts.select("quality", *[c.alias(n) for n, c in statistics.items()]), list(statistics), "quality")
 
