@@ -48,3 +48,21 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> bytes:
     """Contents of a public vocabulary file (a few MB), to ship with a job."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
+
+
+def training_labels(labels: DataFrame, label: str, held_out: int, folds: int, max_rows: int) -> DataFrame:
+    """Labels outside the held-out fold, one row per document, about ``max_rows`` at most.
+
+    A larger set is thinned by a hash of the document id, so the result is
+    small enough to broadcast.  NULL labels are ignored, and of several
+    labels of one document the largest counts.
+    """
+    known = (
+        labels.filter(F.col(label).isNotNull() & (fold(F.col("doc_id"), folds) != held_out))
+        .groupBy("doc_id")
+        .agg(F.max(label).alias(label))
+    )
+    share = max_rows / max(known.count(), 1)
+    if share < 1:
+        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    return known

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.llm.common import WHITE_SPACE, fold, read_table
+from maplens.llm.common import WHITE_SPACE, fold, read_table, training_labels
 
 FOLDS, HELD_OUT = 4, 2
 # Documents with a score below this are rejected.
@@ -145,19 +145,8 @@ def fit_rules(
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> RuleModel:
-    """Fit on labelled documents outside the held-out fold, at most about ``max_rows``.
-
-    A larger labelled set is thinned by a hash of the document id.  NULL
-    labels and NULL ids are ignored; a repeated label row counts once.
-    """
-    known = (
-        labels.filter(F.col("quality").isNotNull() & (fold(F.col("doc_id"), FOLDS) != HELD_OUT))
-        .groupBy("doc_id")
-        .agg(F.max("quality").alias("quality"))
-    )
-    share = max_rows / max(known.count(), 1)
-    if share < 1:
-        known = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Fit on labelled documents outside the held-out fold, at most about ``max_rows``."""
+    known = training_labels(labels, "quality", HELD_OUT, FOLDS, max_rows)
     # At most about max_rows small rows, so the texts stay where they are read.
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     statistics = text_statistics(F.col("text"))
