@@ -187,3 +187,14 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near copies among all documents, one row per document."""
     found = find_near_copies(read_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One document of each near-copy group, the one with the smallest id.
+
+    Columns stay as they are.  Of rows that repeat the id one stays; rows
+    without an id cannot be told apart and all stay.
+    """
+    found = find_near_copies(docs, shingle_words, max_bits)
+    first = found.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter(F.col("doc_id").isNull()))

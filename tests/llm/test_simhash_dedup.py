@@ -4,7 +4,7 @@ import numpy as np
 import xxhash
 
 from maplens.llm.components import connected_components
-from maplens.llm.simhash_dedup import VantageTree, find_near_copies, fingerprint, linked_groups, near_links
+from maplens.llm.simhash_dedup import VantageTree, drop_near_copies, find_near_copies, fingerprint, linked_groups, near_links
 
 
 def _components(n, pairs):
@@ -80,3 +80,4 @@ def test_odd_rows(spark):
     rows = find_near_copies(docs).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in rows) == [(-1, 7), (3, 3), (5, 3), (7, 7), (7, 7), (9, 9)]
     assert find_near_copies(docs.limit(0)).collect() == []
+    assert sorted(r.doc_id or -1 for r in drop_near_copies(docs).collect()) == [-1, 3, 7, 9]
