@@ -76,22 +76,37 @@ def _with_company(rows: DataFrame) -> DataFrame:
     return rows.join(shared.select("key"), "key", "left_semi")
 
 
-def near_lines(lines: DataFrame) -> DataFrame:
-    """For distinct lines (``line``: id, ``place``: order, ``words``), an earlier one within one edit.
+def _lines_of(docs: DataFrame) -> DataFrame:
+    """All lines with a word: document, line number, a hash of the line and its text without outer white space."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), F.posexplode(F.split(text, "\n", -1)).alias("line_no", "t"))
+    rows = rows.withColumn("t", F.btrim("t", F.lit(" \t\x0b\x0c\r"))).filter("t != ''")
+    return rows.select("doc_id", "row", "line_no", F.xxhash64("t", F.length("t")).alias("line"), "t")
+
 
-    Returns ``line`` and ``near``, the ids of a line and of an earlier one
-    near it, for every line that has one.
+def near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
+    """An earlier line within one edit, for every line that has one.
+
+    ``lines`` holds ``line`` (a hash) and ``t`` (its text), repeats included;
+    ``places`` holds the first ``place`` of each ``line``.  Returns ``line``
+    and ``near``.
     """
     # How a line may differ: a word replaced, as the shorter, or as the longer partner.
     size = F.size("words")
     roles = F.array(*(F.struct(F.lit(g).alias("grown"), F.lit(l).alias("longer")) for g, l in ((False, False), (True, False), (True, True))))
-    parts = lines.filter(size >= MIN_WORDS).select("line", "words", F.explode(roles).alias("r"), size.alias("size"))
-    parts = parts.select("line", "words", "r.*", F.xxhash64(F.col("size") - F.col("r.longer").cast("int")).alias("key"))
+    hashed = F.transform(F.split("t", " +"), lambda w: F.xxhash64(w)).alias("words")
+    parts = lines.select("line", hashed).filter(size >= MIN_WORDS).select("line", "words", F.explode(roles).alias("r"))
+    parts = parts.select("line", "words", "r.*", F.xxhash64(size - F.col("r.longer").cast("int")).alias("key"))
     split = F.explode(_halves(F.col("words"), F.col("key"), F.col("grown"), F.col("longer"))).alias("h")
-    # The first round moves keys only; words follow for lines that have company.
-    first = stored(_with_company(parts.select("line", "grown", "longer", split).select("line", "grown", "longer", "h.*")), "line-segments")
+    # The first round moves index keys only; words follow for lines that have company.
+    keys = parts.select("line", "grown", "longer", split).select("line", "grown", "longer", "h.*")
+    first = stored(_with_company(keys).distinct(), "line-segments")
+    texts = stored(
+        lines.join(first.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("t").alias("t")), "line-texts"
+    )
+    words = texts.select("line", hashed)
     rest = F.expr("slice(words, start, length)").alias("words")
-    current = first.join(lines.select("line", "words"), "line").select("line", "grown", "longer", "key", rest)
+    current = first.join(words, "line").select("line", "grown", "longer", "key", rest)
     finished = []
     while True:
         current = stored(current, "line-segments")
@@ -105,7 +120,7 @@ def near_lines(lines: DataFrame) -> DataFrame:
     groups = finished[0]
     for more in finished[1:]:
         groups = groups.union(more)
-    placed = groups.join(lines.select("line", "place"), "line")
+    placed = groups.join(places, "line")
     earliest = placed.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
     links = (
         placed.join(earliest, "key")
@@ -114,7 +129,6 @@ def near_lines(lines: DataFrame) -> DataFrame:
         .agg(F.min("first").alias("first"))
         .select("line", F.col("first.line").alias("near"))
     )
-    words = lines.select("line", "words")
     checked = links.join(words, "line").join(words.select(F.col("line").alias("near"), F.col("words").alias("near_words")), "near")
     return checked.filter(within_one_edit(F.col("words"), F.col("near_words"))).select("line", "near")
 
@@ -122,30 +136,26 @@ def near_lines(lines: DataFrame) -> DataFrame:
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines that stood in the corpus before, in order of document id and line.
 
-    Returns ``row`` (a key of document id and text), ``line_no`` from 0 and
-    ``first_doc_id``, a document where the line or one near it stands
-    earlier.  Blank lines never count.  Rows that repeat both id and text
-    are one document.
+    Returns one row per distinct (``doc_id``, text) with its key ``row``,
+    ``n_lines`` and ``removed``: line number from 0 and ``first_doc_id``, a
+    document where the line or one near it stands earlier.  Blank lines never
+    count.  Rows that repeat both id and text are one document; texts without
+    any words are left out.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", text).alias("row"), F.posexplode(F.split(text, "\n", -1)).alias("line_no", "t"))
-    rows = rows.withColumn("t", F.trim(F.translate("t", "\t\x0b\x0c\r", "    "))).filter("t != ''")
+    lines = _lines_of(docs)
     place = F.struct("doc_id", "row", "line_no")
-    at = stored(rows.select(F.xxhash64("t", F.length("t")).alias("line"), *("doc_id", "row", "line_no")), "lines")
-    first = at.groupBy("line").agg(F.min(place).alias("place"))
-    texts = rows.select(F.xxhash64("t", F.length("t")).alias("line"), place.alias("place"), F.split("t", " +").alias("words"))
-    words = F.transform("words", lambda w: F.xxhash64(w)).alias("words")
-    distinct = stored(texts.join(first, ["line", "place"], "left_semi").dropDuplicates(["line"]).select("line", "place", words), "distinct-lines")
-    near = near_lines(distinct)
-    near = near.join(first.select(F.col("line").alias("near"), F.col("place.doc_id").alias("near_doc")), "near").select("line", "near_doc")
+    at = stored(lines.drop("t"), "lines")
+    first = stored(at.groupBy("line").agg(F.min(place).alias("place")), "first-lines")
+    near = near_lines(lines.select("line", "t"), first)
+    near = near.join(first.select(F.col("line").alias("near"), F.col("place.doc_id").alias("near_doc")), "near").select(
+        "line", "near_doc", F.lit(True).alias("is_near")
+    )
     origins = first.join(near, "line", "left")
-    here = F.struct("a.doc_id", "a.row", "a.line_no")
-    return (
-        at.alias("a").join(origins, "line")
-        .withColumn("first_doc_id", F.coalesce("near_doc", F.when(here != F.col("place"), F.col("place.doc_id"))))
-        .filter(F.col("near_doc").isNotNull() | (here != F.col("place")))
-        .select("row", "line_no", "first_doc_id")
-        .distinct()
+    repeats = F.col("is_near").isNotNull() | ~place.eqNullSafe(F.col("place"))
+    origin = F.when(F.col("is_near"), F.col("near_doc")).otherwise(F.col("place.doc_id")).alias("first_doc_id")
+    found = at.join(origins, "line").select("doc_id", "row", "line_no", F.when(repeats, F.struct("line_no", origin)).alias("found"))
+    return found.groupBy("doc_id", "row").agg(
+        F.countDistinct("line_no").alias("n_lines"), F.sort_array(F.collect_set("found")).alias("removed")
     )
 
 
@@ -156,7 +166,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     number and ``first_doc_id`` of each removed line.  NULL and empty texts
     stay as they are; a column already named ``removed`` is replaced.
     """
-    found = find_repeated_lines(docs).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("line_no", "first_doc_id"))).alias("removed"))
+    found = find_repeated_lines(docs).filter(F.size("removed") > 0).select("row", "removed")
     keyed = docs.drop("removed").withColumn("_row", F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit(""))))
     joined = keyed.join(found.withColumnRenamed("row", "_row"), "_row", "left").drop("_row")
     numbers = F.col("removed.line_no")
@@ -164,6 +174,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     return joined.withColumn("text", F.when(F.col("removed").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")))
 
 
-def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document with its repeated lines removed."""
-    return remove_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated lines of every document and where they stood first."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    key = F.xxhash64("doc_id", F.coalesce(F.col("text"), F.lit(""))).alias("row")
+    found = find_repeated_lines(docs).drop("doc_id")
+    nothing = F.array().cast("array<struct<line_no:int,first_doc_id:bigint>>")
+    return docs.select("doc_id", key).join(found, "row", "left").select(
+        "doc_id", F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce("removed", nothing).alias("removed")
+    )

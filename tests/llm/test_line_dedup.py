@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from maplens.llm.line_dedup import MIN_WORDS, remove_repeated_lines, within_one_edit
+from maplens.llm.line_dedup import MIN_WORDS, document_repeats, remove_repeated_lines, within_one_edit
 
 
 def _edits(a, b):
@@ -68,3 +68,9 @@ def test_odd_rows(spark):
     assert (texts[1], texts[2], texts[3], texts[4], texts[5]) == ("a b", "c", None, "", "")
     assert [tuple(x) for x in next(r for r in got if r.doc_id == 2).removed] == [(0, 1)]
     assert remove_repeated_lines(docs.limit(0)).collect() == []
+
+
+def test_every_document_has_a_row(spark, data_dir):
+    rows = document_repeats(spark, f"{data_dir}/sf0.001").collect()
+    assert len(rows) == spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").count()
+    assert any(r.removed for r in rows) and all(x.first_doc_id <= r.doc_id for r in rows for x in r.removed)
