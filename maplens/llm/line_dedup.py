@@ -99,7 +99,7 @@ def near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
     parts = parts.select("line", "words", "r.*", F.xxhash64(size - F.col("r.longer").cast("int")).alias("key"))
     split = F.explode(_halves(F.col("words"), F.col("key"), F.col("grown"), F.col("longer"))).alias("h")
     # The first round moves index keys only; words follow for lines that have company.
-    keys = parts.select("line", "grown", "longer", split).select("line", "grown", "longer", "h.*")
+    keys = stored(parts.select("line", "grown", "longer", split).select("line", "grown", "longer", "h.*"), "line-keys")
     first = stored(_with_company(keys).distinct(), "line-segments")
     texts = stored(
         lines.join(first.select("line").distinct(), "line", "left_semi").groupBy("line").agg(F.min("t").alias("t")), "line-texts"

@@ -32,9 +32,9 @@ STRENGTH = 1.0
 # Rounds of seating, and how many of the last ones are averaged.
 ROUNDS, AVERAGED = 4, 3
 # Characters per part; occurrences of a part (about a tenth of them) fit one task.
-PART_CHARS = 20_000_000
+PART_CHARS = 12_000_000
 # Occurrences sent on at a time by a task.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 # Documents from which the frequent words are guessed.  A wrong guess costs balance, not accuracy.
 GUESS_DOCS, GUESS_SHARE = 2_000, 0.002
 
