@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -54,8 +55,8 @@ class Condition:
     above: bool
     threshold: float
 
-    def column(self) -> Column:
-        value = F.col(self.statistic)
+    def column(self, value_of: Callable[[str], Column]) -> Column:
+        value = value_of(self.statistic)
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -70,16 +71,26 @@ class RuleModel:
     rules: tuple[tuple[Rule, float], ...]
     intercept: float
 
-    def score(self) -> Column:
-        """Probability of the positive label, over columns named like the statistics."""
-        total = F.lit(self.intercept)
-        for rule, weight in self.rules:
-            total = total + F.when(_holds(rule), weight).otherwise(0.0)
-        return 1 / (1 + F.exp(-total))
+    def score(self, statistics: dict[str, Column]) -> Column:
+        """Probability of the positive label, from expressions for the statistics."""
+        used = {c.statistic for rule, _ in self.rules for c in rule}
+        if not used:
+            return F.lit(1 / (1 + math.exp(-self.intercept)))
 
+        def probability(row: Column) -> Column:
+            total = F.lit(self.intercept)
+            for rule, weight in self.rules:
+                total = total + F.when(_holds(rule, row.getField), weight).otherwise(0.0)
+            return 1 / (1 + F.exp(-total))
 
-def _holds(rule: Rule) -> Column:
-    return reduce(lambda a, b: a & b, [c.column() for c in rule])
+        # As elements of an array the statistics are computed once per text, however many
+        # rules use them and wherever the optimizer moves the score.
+        row = F.struct(*(c.alias(n) for n, c in statistics.items() if n in used))
+        return F.transform(F.array(row), probability)[0]
+
+
+def _holds(rule: Rule, value_of: Callable[[str], Column] = F.col) -> Column:
+    return reduce(lambda a, b: a & b, [c.column(value_of) for c in rule])
 
 
 def tree_rules(description: str, statistics: list[str]) -> list[Rule]:
@@ -158,16 +169,7 @@ def score_quality(docs: DataFrame, model: RuleModel) -> DataFrame:
 
     A column of that name in the input is replaced; all others are kept.
     """
-    inner = {name: f"_statistic_{name}" for name in model.statistics}
-    statistics = text_statistics(F.col("text"))
-    renamed = RuleModel(
-        tuple(inner.values()),
-        tuple((tuple(Condition(inner[c.statistic], c.above, c.threshold) for c in r), w) for r, w in model.rules),
-        model.intercept,
-    )
-    used = {c.statistic for rule, _ in renamed.rules for c in rule}
-    with_statistics = docs.withColumns({alias: statistics[n] for n, alias in inner.items() if alias in used})
-    return with_statistics.withColumn("quality_score", renamed.score()).drop(*used)
+    return docs.withColumn("quality_score", model.score(text_statistics(F.col("text"))))
 
 
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
