@@ -209,11 +209,14 @@ def version_diff(corpora: Corpora) -> DataFrame:
     ports = corpora.ports.groupBy(*MK, "tx_name", "port_name").agg(
         F.min_by(F.struct("datatype", "precision", "scale", "expression", "port_type"), "ord").alias("a")
     )
-    pv = hist.select(*NK, "version_no", "doc_id").join(ports, ["dialect", "doc_id", "mapping_name"])
-    new = pv.select(*NK, "version_no", "tx_name", "port_name", F.col("a").alias("new_a"))
-    old = pv.select(*NK, (F.col("version_no") + 1).alias("version_no"), "tx_name", "port_name", F.col("a").alias("old_a"))
-    max_v = hist.groupBy(*NK).agg(F.max("version_no").alias("max_v"))
-    both = new.join(old, [*NK, "version_no", "tx_name", "port_name"], "full_outer").join(max_v, NK, "left")
+    last = F.max("version_no").over(Window.partitionBy(*NK)).alias("max_v")
+    pv = hist.select(*NK, "version_no", "doc_id", last).join(ports, ["dialect", "doc_id", "mapping_name"])
+    new = pv.select(*NK, "version_no", "max_v", "tx_name", "port_name", F.col("a").alias("new_a"), F.lit(None).alias("old_a"))
+    old = pv.select(*NK, F.col("version_no") + 1, "max_v", "tx_name", "port_name", F.lit(None), F.col("a"))
+    # Grouping, unlike a join, also matches keys with a NULL folder.
+    both = new.union(old).groupBy(*NK, "version_no", "tx_name", "port_name").agg(
+        F.max("new_a").alias("new_a"), F.max("old_a").alias("old_a"), F.max("max_v").alias("max_v")
+    )
     both = both.filter((F.col("version_no") >= 2) & (F.col("version_no") <= F.col("max_v")))
     change = (
         F.when(F.col("old_a").isNull(), F.lit("added"))
@@ -243,10 +246,10 @@ def datatype_profile(corpora: Corpora) -> DataFrame:
 
 
 def approx_distinct_fields(corpora: Corpora) -> DataFrame:
-    """HyperLogLog++ estimate (2% relative error) of distinct field names."""
+    """HyperLogLog++ estimate (1% relative error) of distinct field names."""
     p = _current_only(corpora, corpora.ports).filter(F.col("port_name").isNotNull())
     return p.groupBy("dialect", "repository").agg(
-        F.approx_count_distinct(F.upper(F.trim("port_name")), rsd=0.02).cast("double").alias("approx_distinct")
+        F.approx_count_distinct(F.upper(F.trim("port_name")), rsd=0.01).cast("double").alias("approx_distinct")
     )
 
 

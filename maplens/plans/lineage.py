@@ -202,8 +202,8 @@ class Lineage:
 
         A mapping is ready once every other writer of each object it reads
         has a wave; its wave is one more than the largest such writer's.
-        Per object the two best writers are kept, so excluding the mapping
-        itself needs no list of writers.  Mappings never ready sit on or
+        A mapping still waiting has no wave, so it never counts as its own
+        largest writer.  Mappings never ready sit on or
         below a dependency cycle and get NULL.
         """
         deps = self.table_dependencies
@@ -226,20 +226,12 @@ class Lineage:
             best = status.groupBy("o").agg(
                 F.sum(F.col("wave").isNull().cast("int")).alias("unassigned"),
                 F.max("wave").alias("w1"),
-                F.max_by("m", F.col("wave")).alias("m1"),
             )
-            second = (
-                status.join(best.select("o", "m1"), "o")
-                .filter(F.col("m") != F.col("m1"))
-                .groupBy("o")
-                .agg(F.max("wave").alias("w2"))
-            )
-            per_obj = best.join(second, "o", "left")
             cand = reads if assigned is None else reads.join(assigned, "m", "left_anti")
-            r = cand.join(per_obj, "o", "left").select(
+            r = cand.join(best, "o", "left").select(
                 "m",
                 (F.coalesce("unassigned", F.lit(0)) - F.col("self_writes")).alias("blocking"),
-                F.when(F.col("m1") == F.col("m"), F.col("w2")).otherwise(F.col("w1")).alias("upstream"),
+                F.col("w1").alias("upstream"),
             )
             ready = r.groupBy("m").agg(F.max("blocking").alias("blocking"), F.max("upstream").alias("upstream")).filter(
                 F.col("blocking") <= 0

@@ -28,12 +28,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+# Anything but white space, comments and instructions after the end of the root element.
+_AFTER_ROOT = r"(?s)</(?:POWERMART|(?:\w+:)?IMX)\s*+>(?!(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z)"
+
+
 def reject_reason(xml: Column, parsed: Column) -> Column:
     """'null', 'empty' or 'malformed' for an unusable document, else NULL."""
     return (
         F.when(xml.isNull(), F.lit(REJECT_NULL))
         .when(xml.rlike(r"^\s*$"), F.lit(REJECT_EMPTY))
-        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit(REJECT_MALFORMED))
+        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull() | xml.rlike(_AFTER_ROOT), F.lit(REJECT_MALFORMED))
     )
 
 
