@@ -150,7 +150,7 @@ def keep_good_texts(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 
 def document_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Measures and verdict of every document."""
+    """Measures of every document and whether it is kept."""
     docs = read_table(spark, base_dir, "documents")
     judged = judge_texts(docs, tokenizer_file("piece_bpe_32k.model"), ["doc_id", "lang"])
     return judged.select("doc_id", "_m.*", F.col("_base_failed").alias("base_failed"), F.col("_kept").alias("kept")).select(
