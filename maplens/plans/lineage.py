@@ -209,7 +209,8 @@ class Lineage:
         deps = self.table_dependencies
         reads = deps.select(*NK, F.col("source_object").alias("o")).distinct()
         writes = deps.select(*NK, F.col("target_object").alias("o")).distinct()
-        mappings = deps.select(*NK).distinct()
+        named = self.terminal_instances.filter(_norm(F.col("object")).isNotNull()).select(*MK)
+        mappings = keep(named.join(self.c.current_keys, MK).select(*NK).distinct())
         mkey = F.struct(*NK)
         reads = keep(reads.select(mkey.alias("m"), "o"))
         writes = keep(writes.select(mkey.alias("m"), "o"))

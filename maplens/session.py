@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark import cloudpickle
@@ -82,6 +83,19 @@ def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
     return cut
 
 
+_kept: list[list[DataFrame]] = []
+
+
+@contextmanager
+def released_after():
+    """Release at the end of the block what ``keep`` persists inside it."""
+    _kept.append([])
+    try:
+        yield
+    finally:
+        release(*_kept.pop())
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Persist ``df`` (memory, then disk) for reuse by later steps, lazily.
 
@@ -89,7 +103,10 @@ def keep(df: DataFrame) -> DataFrame:
     with an executor are recomputed from that lineage, and no extra job runs
     until the first step that reads the table.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _kept:
+        _kept[-1].append(kept)
+    return kept
 
 
 def release(*frames: DataFrame) -> None:

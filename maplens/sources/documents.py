@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from maplens.sources.xml_schemas import XML_OPTIONS
 
@@ -49,21 +48,17 @@ def drop_copies(raw: DataFrame, id_col: str) -> DataFrame:
     """Keep one row per ``id_col``; rows sharing an id are copies.
 
     Only the id column is aggregated to find ids that occur more than once
-    (a cheap hash aggregate on a long).  Rows of unique ids then pass through
-    without a shuffle; only rows of duplicated ids are shuffled and reduced.
-    The duplicated-id set is broadcast only when its size was counted and is
-    under ``DUPLICATE_KEYS_BROADCAST_LIMIT``; beyond that every row goes
-    through one ``dropDuplicates``.  Of the copies, the one kept carries
-    the earliest ``landed_at``.
+    (a cheap hash aggregate on a long).  Rows of unique ids then pass, and
+    only rows of duplicated ids are reduced.  The set of duplicated ids is
+    counted and broadcast while it is small; a larger one is joined by
+    shuffle in the same plan.  Of the copies, the one kept carries the
+    earliest ``landed_at``.
     """
     duplicated = raw.groupBy(id_col).count().filter(F.col("count") > 1).select(id_col)
     n_duplicated = duplicated.count()
     if n_duplicated == 0:
         return raw
-    if n_duplicated > DUPLICATE_KEYS_BROADCAST_LIMIT:
-        earliest = F.min("landed_at").over(Window.partitionBy(id_col))
-        return raw.withColumn("landed_at", earliest).dropDuplicates([id_col])
-    keys = F.broadcast(duplicated)
+    keys = F.broadcast(duplicated) if n_duplicated <= DUPLICATE_KEYS_BROADCAST_LIMIT else duplicated
     unique_rows = raw.join(keys, id_col, "left_anti")
     others = [c for c in raw.columns if c not in (id_col, "landed_at")]
     copies = (

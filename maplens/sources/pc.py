@@ -82,8 +82,8 @@ class PcCorpus:
         """One row per MAPPING element with its used transformations.
 
         ``used_tx`` holds the transformations inside the MAPPING followed by
-        the folder-level ones that an instance names and the MAPPING does not
-        define itself.  ``inst_offset``/``conn_offset`` count the INSTANCE and
+        the folder-level ones that an instance names and no MAPPING element
+        with the same key defines; each belongs to the first element using it.  ``inst_offset``/``conn_offset`` count the INSTANCE and
         CONNECTOR elements of earlier MAPPING elements with the same key, so
         positions continue across merged elements.
         """
@@ -104,20 +104,13 @@ class PcCorpus:
                                     f["_NAME"].alias("folder_name"),
                                     F.trim(m["_NAME"]).alias("mapping_name"),
                                     m.alias("m"),
-                                    F.concat(
-                                        F.coalesce(m["TRANSFORMATION"], F.array()),
-                                        F.filter(
-                                            F.coalesce(f["TRANSFORMATION"], F.array()),
-                                            lambda t: F.exists(
-                                                F.coalesce(m["INSTANCE"], F.array()),
-                                                lambda i: i["_TRANSFORMATION_NAME"] == t["_NAME"],
-                                            )
-                                            & ~F.exists(
-                                                F.coalesce(m["TRANSFORMATION"], F.array()),
-                                                lambda u: u["_NAME"] == t["_NAME"],
-                                            ),
+                                    F.filter(
+                                        F.coalesce(f["TRANSFORMATION"], F.array()),
+                                        lambda t: F.exists(
+                                            F.coalesce(m["INSTANCE"], F.array()),
+                                            lambda i: i["_TRANSFORMATION_NAME"] == t["_NAME"],
                                         ),
-                                    ).alias("used_tx"),
+                                    ).alias("shared_tx"),
                                     F.size(F.coalesce(m["TRANSFORMATION"], F.array())).alias("n_inside"),
                                 ),
                             ),
@@ -126,9 +119,24 @@ class PcCorpus:
                 )
             ).alias("maps"),
         )
+
+        def defined_elsewhere(t, m, i):
+            """Inside any element of the same mapping, or already taken from the folder by an earlier one."""
+            same = lambda x: x["mapping_name"].eqNullSafe(m["mapping_name"])
+            named = lambda u: u["_NAME"] == t["_NAME"]
+            return F.exists("maps", lambda x: same(x) & F.exists(F.coalesce(x["m"]["TRANSFORMATION"], F.array()), named)) | F.exists(
+                F.slice("maps", 1, i), lambda x: same(x) & F.exists(x["shared_tx"], named)
+            )
+
         offsets = F.transform(
             "maps",
             lambda m, i: m.withField(
+                "used_tx",
+                F.concat(
+                    F.coalesce(m["m"]["TRANSFORMATION"], F.array()),
+                    F.filter(m["shared_tx"], lambda t: ~F.coalesce(defined_elsewhere(t, m, i), F.lit(False))),
+                ),
+            ).withField(
                 "inst_offset",
                 F.aggregate(
                     F.slice("maps", 1, i),
@@ -168,8 +176,8 @@ class PcCorpus:
         """One row per mapping with element counts (merged elements add)."""
         e = self.mapping_elements
         return e.groupBy(*KEY).agg(
-            F.first("repository_name").alias("repository"),
-            F.first("folder_name").alias("folder_name"),
+            F.min_by("repository_name", "m_idx").alias("repository"),
+            F.min_by("folder_name", "m_idx").alias("folder_name"),
             F.first("exported_at").alias("exported_at"),
             F.first("landed_at").alias("landed_at"),
             F.sum(F.size(F.coalesce(F.col("m.INSTANCE"), F.array()))).cast("int").alias("n_instances"),
