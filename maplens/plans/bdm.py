@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maplens.functions import ordered_join, pair, split_bdm_condition
+from maplens.session import scratch_path
 from maplens.sources.bdm import KEY, BdmCorpus
+from maplens.sources.sinks import write_tables
 
 # -- listings --------------------------------------------------------------------
 
@@ -466,9 +468,10 @@ def bdm_port_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return port_neighbours_of(_b(spark, base_dir))
 
 
-def bdm_unresolved_ports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Instance ports whose field is missing from the port catalog."""
-    return unresolved_ports_of(_b(spark, base_dir))
+def bdm_unresolved_ports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the instance ports whose field is missing from the port catalog."""
+    rejects = {"port_rejects": unresolved_ports_of(_b(spark, base_dir))}
+    return spark.read.parquet(write_tables(rejects, out_dir or scratch_path(spark, "ports"))["port_rejects"])
 
 
 def bdm_report_source(spark: SparkSession, base_dir: str) -> DataFrame:

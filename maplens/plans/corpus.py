@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from maplens.plans import bdm as bdm_plans
 from maplens.plans import pc as pc_plans
+from maplens.session import scratch_path
 from maplens.sources.bdm import BdmCorpus
 from maplens.sources.pc import PcCorpus
+from maplens.sources.sinks import write_tables
 from maplens.sources.workflows import PcWorkflows
 
 NK = ["dialect", "repository", "folder", "mapping_name"]
@@ -453,29 +455,31 @@ def current_mapping_upsert(spark: SparkSession, base_dir: str, table_dir: str |
     """Merge all landed exports into the version table and return current versions.
 
     ``table_dir`` holds the version table between runs; merging the same
-    input again leaves it unchanged.  The merged rows are materialised
-    before the table is overwritten, so the write never reads its own output.
+    input again leaves its rows unchanged.  Each merge writes a new numbered
+    copy and the last complete one counts, so a run that dies leaves the
+    table readable.  Older copies are left for the owner to delete.
     """
-    from maplens.session import materialize, scratch_path
-
     c = Corpora(spark, base_dir)
-    path = f"{(table_dir or scratch_path(spark, 'current_mappings')).rstrip('/')}/versions"
-    existing = _read_if_present(spark, path)
-    merged = materialize(merge_current(existing, c.mappings))
-    merged.write.mode("overwrite").parquet(path)
-    versions = spark.read.parquet(path)
-    return current_versions(versions).select(*NK, "doc_id", "exported_at", "n_versions")
-
-
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return spark.read.parquet(path) if fs.exists(hadoop_path) else None
-
-
-def mapping_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return version_history(Corpora(spark, base_dir).mappings)
+    root = f"{(table_dir or scratch_path(spark, 'current_mappings')).rstrip('/')}/versions"
+    complete = _merges(spark, f"{root}/merge-*/_SUCCESS", parent=True)
+    existing = spark.read.parquet(f"{root}/merge-{max(complete)}") if complete else None
+    path = f"{root}/merge-{max(_merges(spark, f'{root}/merge-*'), default=0) + 1}"
+    merge_current(existing, c.mappings).write.parquet(path)
+    return current_versions(spark.read.parquet(path)).select(*NK, "doc_id", "exported_at", "n_versions")
+
+
+def _merges(spark: SparkSession, pattern: str, parent: bool = False) -> list[int]:
+    """Numbers of the merge folders that match ``pattern``, by themselves or as parents of a file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [f.getPath().getParent() if parent else f.getPath() for f in found]
+    return [int(f.getName().rsplit("-", 1)[1]) for f in folders]
+
+
+def mapping_version_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the history table, in which a newer export closes the version before it."""
+    history = version_history(Corpora(spark, base_dir).mappings)
+    return spark.read.parquet(write_tables({"history": history}, out_dir or scratch_path(spark, "history"))["history"])
 
 
 def mapping_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:

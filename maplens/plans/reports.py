@@ -218,7 +218,7 @@ def bdm_mapping_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     reports = {k: keep(v) for k, v in bdm_reports(b, graphs).items()}
     out = out_dir or scratch_path(spark, "bdm_reports")
     write_reports(reports, BDM_HEADERS, out)
-    bdm_plans.unresolved_ports_of(b).write.mode("overwrite").parquet(f"{out}/unresolved_ports")
+    bdm_plans.unresolved_ports_of(b).write.parquet(f"{out}/unresolved_ports")
     return manifest(b.mappings, reports)
 
 
