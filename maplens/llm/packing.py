@@ -2,16 +2,18 @@
 
 Documents are tokenised once.  What remains to be decided depends only on
 how many pieces there are of each length, a table that never exceeds the
-capacity.  Patterns of a few lengths that fill a sequence are enumerated, a
+capacity.  Best fit packs them longest first.  Where that leaves room,
+patterns of any number of pieces that fill a sequence are enumerated too, a
 non-negative least-squares fit says how often to repeat each pattern, and
-what rounding leaves over is packed by best fit.  Pieces then find their
-places by their rank among the pieces of equal length.
+best fit packs the rest; the plan with fewer sequences counts.  Pieces then
+find their places by their rank among the pieces of equal length.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # Pieces of one length are ranked within buckets of about this many pieces.
 BUCKET_ROWS = 100_000
+# Patterns that leave a larger share of a sequence empty are not fitted.
+MOST_ROOM = 0.002
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -53,44 +57,44 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(cut, PIECES)
 
 
-def fill_patterns(counts: np.ndarray, partners: int = 32) -> np.ndarray:
-    """Patterns of one to three present lengths that fill a sequence best.
+def full_patterns(counts: np.ndarray, partners: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns of present lengths that leave hardly any room in a sequence.
 
-    ``counts[l]`` is the number of pieces of length ``l``.  Rows are padded
-    with length 0.
+    ``counts[l]`` is the number of pieces of length ``l``.  Returns the
+    lengths in each pattern, padded with 0, and how often each occurs in it.
     """
     capacity = len(counts) - 1
     present = np.flatnonzero(counts[1:]) + 1
-    if not len(present):
-        return np.zeros((0, 3), int)
-
-    def largest_up_to(room: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(present, room, "right") - 1
-        return np.where(at >= 0, present[np.maximum(at, 0)], 0)
-
     second = present[np.unique(np.linspace(0, len(present) - 1, partners).astype(int))]
     a, b = (x.ravel() for x in np.meshgrid(present, np.concatenate([[0], second])))
-    fits = a + b <= capacity
-    a, b = a[fits], b[fits]
-    patterns = np.sort(np.stack([a, b, largest_up_to(capacity - a - b)], 1), 1)[:, ::-1]
-    return np.unique(patterns, axis=0)
-
-
-def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
+    a, b = a[a + b <= capacity], b[a + b <= capacity]
+    # Each pair starts one pattern that has it once and one that has it as often as it fits.
+    often = np.concatenate([np.ones(len(a), int), capacity // (a + b)])
+    a, b = np.tile(a, 2), np.tile(b, 2)
+    sizes, times, room = [a, b], [often, often * (b > 0)], capacity - often * (a + b)
+    while (room >= present[0]).any():
+        # The largest length that fits, as often as it fits, at least halves the room.
+        size = np.where(room >= present[0], present[np.maximum(np.searchsorted(present, room, "right") - 1, 0)], 0)
+        sizes.append(size)
+        times.append(room // np.maximum(size, 1) * (size > 0))
+        room = room - sizes[-1] * times[-1]
+    full = room <= capacity * MOST_ROOM
+    return np.stack(sizes, 1)[full], np.stack(times, 1)[full]
+
+
+def fit_repeats(sizes: np.ndarray, times: np.ndarray, counts: np.ndarray, steps: int = 400) -> np.ndarray:
     """Non-negative repeat counts whose lengths match ``counts`` best (accelerated projected gradient)."""
-    target = counts.astype(float).copy()
-    target[0] = 0
-    used = patterns > 0
+    target = counts.astype(float)
 
     def lengths_of(x: np.ndarray) -> np.ndarray:
-        return np.bincount(patterns.ravel(), (used * x[:, None]).ravel(), len(counts))
+        return np.bincount(sizes.ravel(), (times * x[:, None]).ravel(), len(counts))
 
     def gradient(x: np.ndarray) -> np.ndarray:
-        return (used * (lengths_of(x) - target)[patterns]).sum(1)
+        return (times * (lengths_of(x) - target)[sizes]).sum(1)
 
     # A row sum bound on the largest eigenvalue keeps every step safe.
-    bound = (used * lengths_of(np.ones(len(patterns)))[patterns]).sum(1).max()
-    x = momentum = np.zeros(len(patterns))
+    bound = (times * lengths_of(np.ones(len(sizes)))[sizes]).sum(1).max()
+    x = momentum = np.zeros(len(sizes))
     t = 1.0
     for _ in range(steps):
         nxt = np.maximum(momentum - gradient(momentum) / bound, 0)
@@ -100,48 +104,69 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, steps: int = 400) -> n
     return x
 
 
-def plan_sequences(counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns and how many sequences follow each, using every piece exactly once."""
-    capacity, left = len(counts) - 1, counts.astype(int).copy()
-    plan = [((capacity,), int(left[capacity]))] if left[capacity] else []
-    left[[0, capacity]] = 0
-
-    def use(pattern: tuple[int, ...], most: int | None) -> None:
-        sizes, times = np.unique(pattern, return_counts=True)
-        repeats = int((left[sizes] // times).min())
-        repeats = repeats if most is None else min(repeats, most)
-        if repeats > 0:
-            left[sizes] -= repeats * times
-            plan.append((pattern, repeats))
-
-    patterns = fill_patterns(left)
-    if len(patterns):
-        repeats = np.floor(fit_repeats(patterns, left) + 1e-6).astype(int)
-        for i in np.argsort(-patterns.sum(1), kind="stable"):
-            if repeats[i]:
-                use(tuple(int(v) for v in patterns[i] if v), int(repeats[i]))
-    while left.any():  # best fit: the longest piece first, then whatever fills the room best
-        room, pattern, free = capacity, [], left.copy()
-        while room and (fitting := np.flatnonzero(free[: room + 1])).size:
-            pattern.append(int(fitting[-1]))
-            free[fitting[-1]] -= 1
-            room -= pattern[-1]
-        use(tuple(pattern), None)
+Plan = list[tuple[tuple[int, ...], int]]
+
+
+def best_fit(left: np.ndarray) -> Plan:
+    """Pack the longest piece first, then whatever fills the room best, and repeat that while pieces last."""
+    plan, left = [], left.copy()
+    while left.any():
+        room, pattern, free = len(left) - 1, {}, np.flatnonzero(left)
+        while len(free := free[: np.searchsorted(free, room, "right")]):
+            size, free = int(free[-1]), free[:-1]
+            pattern[size] = min(room // size, int(left[size]))
+            room -= size * pattern[size]
+        repeats = min(int(left[size]) // n for size, n in pattern.items())
+        for size, n in pattern.items():
+            left[size] -= repeats * n
+        plan.append((tuple(size for size, n in pattern.items() for _ in range(n)), repeats))
     return plan
 
 
-def places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:
-    """(length, first rank, last rank, first sequence, offset) of every slot of the plan."""
+def fitted_plan(left: np.ndarray) -> Plan:
+    """Repeat full patterns as often as pieces allow, and pack the rest by best fit."""
+    plan, left = [], left.copy()
+    sizes, times = full_patterns(left)
+    if len(sizes):
+        repeats = np.floor(fit_repeats(sizes, times, left) + 1e-6).astype(int)
+        for i in np.flatnonzero(repeats):
+            pattern = np.sort(np.repeat(sizes[i], times[i]))[::-1]
+            used, n = np.unique(pattern, return_counts=True)
+            most = min(int(repeats[i]), int((left[used] // n).min()))
+            if most:
+                left[used] -= most * n
+                plan.append((tuple(pattern.tolist()), most))
+    return plan + best_fit(left)
+
+
+def plan_sequences(counts: np.ndarray) -> Plan:
+    """Patterns and how many sequences follow each, using every piece exactly once."""
+    left = counts.astype(int)
+    left[0] = 0
+    sequences = lambda plan: sum(repeats for _, repeats in plan)
+    plan, capacity = best_fit(left), len(left) - 1
+    if sequences(plan) * capacity - int(left @ np.arange(len(left))) < capacity:
+        return plan  # no plan needs fewer
+    return min(plan, fitted_plan(left), key=sequences)
+
+
+def places(plan: Plan) -> np.ndarray:
+    """Slots of the plan in order of length and rank.
+
+    Columns: length, first rank, first sequence, offset, and how many pieces
+    of this length follow each other there in each sequence.
+    """
     rows, rank, sequence = [], {}, 0
     for pattern, repeats in plan:
         offset = 0
-        for length in pattern:
+        for length, run in groupby(pattern):
+            n = len(list(run))
             first = rank.get(length, 0)
-            rows.append((length, first, first + repeats - 1, sequence, offset))
-            rank[length] = first + repeats
-            offset += length
+            rows.append((length, first, sequence, offset, n))
+            rank[length] = first + repeats * n
+            offset += length * n
         sequence += repeats
-    return rows
+    return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -151,7 +176,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Repeated rows are packed separately; an empty table stays empty.
     ``pieces`` must give the same rows each time it is read.
     """
-    spark = pieces.sparkSession
     buckets = max(64, pieces.count() // BUCKET_ROWS)
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(buckets))
     pieces = pieces.withColumn("_bucket", bucket)
@@ -161,19 +185,24 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = np.zeros(capacity + 1, int)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``capacity`` rows
         counts[length] = n
-    slots = spark.createDataFrame(
-        places(plan_sequences(counts)), "length long, _first long, _last long, _sequence long, offset long"
-    )
+    slots = places(plan_sequences(counts))
+    # Numbers run through all pieces in order of length, so one search finds a piece's slot.
+    before = np.cumsum(counts) - counts
+    shared = pieces.sparkSession.sparkContext.broadcast((before, slots, before[slots[:, 0]] + slots[:, 1]))
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        before, slots, firsts = shared.value
+        number = before[length] + rank.to_numpy()
+        at = np.searchsorted(firsts, number, "right") - 1
+        _, _, sequence, offset, run = slots[at].T
+        nth = number - firsts[at]
+        return pd.DataFrame({"sequence_id": sequence + nth // run, "offset": offset + nth % run * length.to_numpy()})
+
     within = Window.partitionBy("length", "_bucket").orderBy("doc_id", "piece")
     ranked = pieces.withColumn("_in_bucket", F.row_number().over(within) - 1).join(starts, ["length", "_bucket"])
-    ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_in_bucket"))
-    # The slots depend on the capacity alone, not on the number of documents.
-    return (
-        ranked.join(F.broadcast(slots), "length")
-        .filter(F.col("_rank").between(F.col("_first"), F.col("_last")))
-        .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first"))
-        .select(*[c for c in pieces.columns if c != "_bucket"], "sequence_id", "offset")
-    )
+    placed = ranked.withColumn("_place", place("length", F.col("_before") + F.col("_in_bucket")))
+    return placed.select(*[c for c in pieces.columns if c != "_bucket"], "_place.*")
 
 
 def pack_documents(docs: DataFrame, capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:

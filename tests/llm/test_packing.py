@@ -60,3 +60,18 @@ def test_plan_uses_each_length_as_often_as_it_occurs():
             np.add.at(used, list(pattern), repeats)
         assert (used == counts).all()
     assert sum(n for _, n in plan) == 1000
+
+
+def test_short_documents_fill_sequences(spark):
+    rng = np.random.default_rng(4)
+    needed = lambda counts: -(-int(counts @ np.arange(len(counts))) // (len(counts) - 1))
+    used = lambda counts: sum(n for _, n in plan_sequences(counts))
+    assert used(np.bincount([100] * 1000, minlength=2049)) == 50
+    for lengths in (rng.integers(1, 12, 50_000), rng.integers(5, 680, 50_000), np.minimum(rng.lognormal(4.5, 0.7, 50_000), 680).astype(int)):
+        counts = np.bincount(lengths, minlength=2049)
+        assert used(counts) <= 1.001 * needed(counts) + 1
+    docs = spark.createDataFrame([(i, "a " * (i % 5)) for i in range(500)], "doc_id long, text string")
+    rows = pack_documents(docs, 30).collect()
+    taken = {(r.sequence_id, r.offset + k) for r in rows for k in range(r.length)}
+    assert len(taken) == sum(r.length for r in rows) == 1500 and max(at for _, at in taken) < 30
+    assert len({r.sequence_id for r in rows}) == 50
