@@ -35,8 +35,8 @@ ROUNDS, AVERAGED = 4, 3
 PART_CHARS = 12_000_000
 # Occurrences sent on at a time by a task.
 BLOCK_WORDS = 500_000
-# Documents from which the frequent words are guessed.  A wrong guess costs balance, not accuracy.
-GUESS_DOCS, GUESS_SHARE = 2_000, 0.002
+# Words with more than this share of an average part's occurrences are spread over all parts.
+SPREAD_SHARE = 0.2
 
 
 class WordIds(dict):
@@ -125,7 +125,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     keyed = docs.select("text", "learn", F.xxhash64("doc_id", "text", "learn").alias("row"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(8, chars // PART_CHARS)
-    frequent = _frequent_words(docs)
+    frequent = _frequent_words(docs, parts)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, waiting, size = WordIds(), [], 0
@@ -169,12 +169,30 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return rows.join(scored, "_row").drop("_row").withColumn("train_tokens", F.lit(int(model.tokens)))
 
 
-def _frequent_words(docs: DataFrame) -> np.ndarray:
-    """Sorted ids of words that make up much of some documents; the end is always one."""
-    ids, found = WordIds(), [np.array([END], np.uint64)]
-    found += [word_ids(r.text, ids) for r in docs.select(F.substring("text", 1, 5000).alias("text")).limit(GUESS_DOCS).collect()]
-    words, counts = np.unique(np.concatenate(found), return_counts=True)
-    return words[(counts > GUESS_SHARE * counts.sum()) | (words == END)]
+def _frequent_words(docs: DataFrame, parts: int) -> np.ndarray:
+    """Sorted ids of words too frequent for one of ``parts`` parts, counted over all texts; the end is always one."""
+
+    def counted(waiting: list[np.ndarray]) -> pd.DataFrame:
+        words, n = np.unique(np.concatenate(waiting), return_counts=True)
+        return pd.DataFrame({"word": words.view(np.int64), "n": n})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, waiting, size = WordIds(), [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                waiting.append(word_ids(text, ids))
+                size += len(waiting[-1])
+                if size >= BLOCK_WORDS:
+                    yield counted(waiting)
+                    waiting, size = [], 0
+        if waiting:
+            yield counted(waiting)
+
+    counts = stored(docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    # Fewer than parts / SPREAD_SHARE words can be that frequent.
+    found = counts.filter(F.col("n") > SPREAD_SHARE * total / parts).select("word").collect()
+    return np.unique(np.array([END, *(r.word for r in found)], np.int64).view(np.uint64))
 
 
 def _block(texts: list[tuple[int, bool, np.ndarray]], frequent: np.ndarray, parts: int) -> pd.DataFrame:
@@ -234,9 +252,8 @@ def _totals(part: pd.Series, frequent: np.ndarray) -> pd.DataFrame:
     parent, sent = np.frombuffer(part["parent"], np.float32), np.frombuffer(part["customers"], np.float32)
     known = np.unique(word[own & (count > 0)])
     rows += [("parent", 0, 0, parent[first].sum(dtype=float)), ("sent", 0, 0, sent[first].sum(dtype=float)), ("words", 0, 0, len(known))]
-    for i in np.flatnonzero(~own):
-        rows.append(("frequent", int(np.searchsorted(frequent, word[i])), int(context[i]), int(count[i])))
-    return pd.DataFrame(rows, columns=["kind", "i", "j", "n"]).astype({"n": float})
+    often = pd.DataFrame({"kind": "frequent", "i": np.searchsorted(frequent, word[~own]), "j": context[~own].astype(int), "n": count[~own]})
+    return pd.concat([pd.DataFrame(rows, columns=["kind", "i", "j", "n"]), often]).astype({"n": float})
 
 
 class _Model:
@@ -244,7 +261,8 @@ class _Model:
 
     def __init__(self, frequent: np.ndarray, sums: list):
         self.frequent, n = frequent, len(frequent)
-        one = lambda kind, size: np.array([next((r.n for r in sums if r.kind == kind and r.i == i), 0.0) for i in range(size)])
+        found = {(r.kind, r.i): r.n for r in sums if r.kind != "frequent"}
+        one = lambda kind, size: np.array([found.get((kind, i), 0.0) for i in range(size)])
         counts = np.zeros((n, CONTEXTS), np.int64)
         for r in sums:
             if r.kind == "frequent":

@@ -29,7 +29,7 @@ def test_counts_and_base_equal_brute_force(spark, data_dir):
 
 
 def test_probabilities_of_one_context_sum_to_one(spark, monkeypatch):
-    monkeypatch.setattr(pitman_yor, "GUESS_SHARE", 0.05)
+    monkeypatch.setattr(pitman_yor, "SPREAD_SHARE", 0.05 * 8)  # of one of eight parts: 0.05 of all words
     rng = random.Random(1)
     vocabulary = [a + b for a in "abcdefgh" for b in "xyz"] + ["the"] * 20
     rows = [(i, " ".join(rng.choice(vocabulary) for _ in range(rng.randrange(1, 30))), True) for i in range(300)]
@@ -55,3 +55,16 @@ def test_nothing_to_learn_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", False), (None, None, False)], "doc_id long, text string, learn boolean")
     assert sorted(r.n_tokens for r in score_texts(docs).filter(F.col("train_tokens") == 0).collect()) == [1, 3]
     assert score_texts(docs.limit(0)).collect() == []
+
+
+def test_words_frequent_only_in_late_rows(spark):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(8)) for _ in range(2100)]
+    texts += [" ".join(["late", rng.choice("abcdefgh")] * 40) for _ in range(200)]
+    rows = [(i, t, i % 7 != 2) for i, t in enumerate(texts)]
+    scores = []
+    for some in (rows, rows[::-1]):
+        docs = spark.createDataFrame(some, "doc_id long, text string, learn boolean").coalesce(1)
+        assert pitman_yor.word_ids("late", pitman_yor.WordIds())[0] in pitman_yor._frequent_words(docs, 8)
+        scores.append({r.doc_id: r.score for r in score_texts(docs).collect()})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-6)
