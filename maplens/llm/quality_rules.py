@@ -4,12 +4,17 @@ Running prose needs few tokens for its characters.  Noise, markup, encoded
 data and endless repetition need unusually many or few, fall back to single
 bytes, or use their tokens very unevenly.  What is usual differs by
 language, so each language gets its own acceptance bands, taken from all of
-its documents; plain rules on length and repetition come first.
+its documents; plain rules on length and repetition come first.  Texts in rare
+or unnamed languages are compared with others like them in the same script.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
+from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +39,27 @@ STEADY_WORDS = 200
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "chars_per_token double, fallback_share double, token_entropy double"
+    "chars_per_token double, fallback_share double, token_entropy double, script string"
 )
 
 
+@cache
+def script_of(letter: str) -> str:
+    """Script of a letter, by the first word of its Unicode name; empty for other characters."""
+    return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+
+
+def main_script(text: str) -> str:
+    """Script of most letters of a text; empty without letters."""
+    if text.isascii():
+        return "LATIN" if re.search("[A-Za-z]", text) else ""
+    scripts = Counter()
+    for letter, n in Counter(text).items():
+        scripts[script_of(letter)] += n
+    del scripts[""]
+    return min(scripts, key=lambda s: (-scripts[s], s), default="")
+
+
 def repeated_words(words: list[bytes], window: int = WINDOW_WORDS) -> int:
     """Words that lie in a window of ``window`` words found more than once."""
     n = len(words) - window + 1
@@ -76,6 +98,7 @@ def measure_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFram
     first, last = min(fallback), max(fallback) + 1
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [c.split()[0] for c in MEASURES.split(", ")]
+    kinds = [{"long": pa.int64(), "double": pa.float64(), "string": pa.string()}[c.split()[1]] for c in MEASURES.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes(piece_encoder(shared.value))
@@ -89,9 +112,9 @@ def measure_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFram
                 ids = np.frombuffer(codes.of(words), "<u4")
                 rows.append((
                     len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-                    repeated_words(words), *token_measures(ids, chars, first, last),
+                    repeated_words(words), *token_measures(ids, chars, first, last), main_script(text),
                 ))
-            columns = [pa.array(c, pa.int64() if i < 5 else pa.float64()) for i, c in enumerate(zip(*rows))]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
             if rows:
                 measured = pa.StructArray.from_arrays(columns, names)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], measured], [*carried, "_m"])
@@ -104,9 +127,9 @@ def measure_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFram
 def judge_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFrame:
     """Add ``_base_failed`` and ``_kept`` to the measured rows of ``docs``.
 
-    Bands come from all rows that pass the plain rules.  A language with
-    less than a thousandth of them, or none named, shares one band with
-    all others like it, so there are never more than 1,001 bands.
+    Bands come from all rows that pass the plain rules.  Texts in languages
+    with less than a thousandth of them, or none named, share one band for
+    each script, so there are never more than 1,000 bands besides those.
     """
     n = F.col("_m.n_words")
     base_failed = (n < MIN_WORDS) | (100 * F.col("_m.n_repeat_words") > MAX_REPEATED_PERCENT * n)
@@ -119,8 +142,8 @@ def judge_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFrame:
     passing = measured.filter(~F.col("_base_failed"))
     sizes = passing.groupBy("_language").agg(F.count("*").alias("n"))
     total = sizes.agg(F.sum("n").alias("total"))
-    common = sizes.join(F.broadcast(total)).filter(F.col("n") * 1000 >= F.col("total")).select("_language", F.lit(True).alias("_own"))
-    band = F.when(F.col("_own"), F.col("_language")).otherwise("")
+    common = sizes.join(F.broadcast(total)).filter((F.col("n") * 1000 >= F.col("total")) & (F.col("_language") != "")).select("_language", F.lit(True).alias("_own"))
+    band = F.when(F.col("_own"), F.concat(F.lit("language "), "_language")).otherwise(F.concat(F.lit("script "), "_m.script"))
     quartiles = [F.percentile_approx(f"_m.{m}", [0.25, 0.75], 2000).alias(f"_{m}") for m in LEAST_WIDTH]
     bands = passing.join(F.broadcast(common), "_language", "left").groupBy(band.alias("_band")).agg(*quartiles)
 

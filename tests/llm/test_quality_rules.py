@@ -49,3 +49,14 @@ def test_odd_rows_keep_their_columns(spark):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 1]
     assert keep_good_texts(docs.limit(0)).collect() == []
     assert keep_good_texts(docs.drop("lang")).filter(F.col("doc_id") == 1).count() == 2
+
+
+def test_unnamed_and_rare_languages_are_judged_within_their_script(spark):
+    # Words of random letters, made up for the test; the vocabulary covers Ethiopic letters by bytes.
+    rng = random.Random(7)
+    text = lambda first, n: " ".join("".join(chr(first + rng.randrange(n)) for _ in range(rng.randrange(2, 7))) for _ in range(250))
+    latin = [(i, text(ord("a"), 26), None if i % 2 else f"l{i}") for i in range(60)]
+    ethiopic = [(100 + i, text(0x1208, 64), None if i % 2 else "am") for i in range(6)]
+    common = [(1000 + i, text(ord("a"), 26), "en") for i in range(1200)]
+    kept = keep_good_texts(spark.createDataFrame(latin + ethiopic + common, "doc_id long, text string, lang string"))
+    assert {r.doc_id for r in kept.filter("doc_id between 100 and 999").collect()} == set(range(100, 106))
