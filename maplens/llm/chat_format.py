@@ -4,8 +4,9 @@ The template is a black box: a function from turns to text.  Each turn's
 part of the output is found by rendering the conversation with and without
 the turn and comparing the two.  A template that changes earlier output when
 a turn is added is noticed, since such a change would spoil the mask.
-Conversations are read as sorted streams of turns, so even an endless one
-needs no more memory than CONTEXT_TURNS turns.
+Conversations are read as sorted streams of turns.  A template sees all turns
+so far, unless it is declared to format each turn alone: then even an endless
+conversation needs no more memory than CONTEXT_TURNS turns.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 Turns = list[tuple[str, str]]
 Template = Callable[[Turns], str]
 
-# Earlier turns that are rendered along with each new one.
+# Earlier turns that are rendered along with each new one by templates that format each turn alone.
 CONTEXT_TURNS = 32
 TRAINED_ROLE = "assistant"
 
@@ -42,6 +43,13 @@ def unescape(text: str) -> str:
     return re.sub(rf"([<\[]\\*)\\(?={_CONTROL})", r"\1", text)
 
 
+def each_turn_alone(template: Template) -> Template:
+    """Declare that what ``template`` writes for a turn depends on no other turn."""
+    template.each_turn_alone = True
+    return template
+
+
+@each_turn_alone
 def marked_turns(turns: Turns) -> str:
     """Default template: role and text of each turn between start and end marks."""
     one_line = lambda role: escape(role).replace("\\", "\\\\").replace("\n", "\\n")
@@ -80,12 +88,17 @@ def format_conversations(turns: DataFrame, template: Template = marked_turns) ->
     and ``in_loss`` marks what a model is trained on.  Where
     ``history_kept`` is false the template rewrote earlier turns.
 
+    Each turn is rendered with all turns before it, so time grows with the
+    square of a conversation's length, except for templates declared with
+    ``each_turn_alone``.
+
     NULL roles and texts count as empty.  Turns without a number come first;
     equal numbers are ordered by role and text, and repeated rows stay.
     """
+    most = CONTEXT_TURNS if getattr(template, "each_turn_alone", False) else None
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, position, context = object(), 0, deque(maxlen=CONTEXT_TURNS)
+        current, position, context = object(), 0, deque(maxlen=most)
         for batch in batches:
             rows = []
             for conv, role, text in zip(batch["conv_id"], batch["role"], batch["text"]):

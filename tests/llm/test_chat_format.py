@@ -59,5 +59,21 @@ def test_black_box_templates(spark):
     assert [r.history_kept for r in format_conversations(turns, forgetful).collect()] == [True, False]
 
 
+def test_templates_see_all_turns_before(spark):
+    turns = [("system" if i == 0 else "user" if i % 2 else "assistant", f"text {i}") for i in range(50)]
+    table = spark.createDataFrame([(1, i, *t) for i, t in enumerate(turns)], "conv_id long, turn long, role string, text string")
+
+    def reminding(turns):
+        assert turns[0][0] == "system"
+        return "".join(f"({turns[0][1]}) {t}\n" for _, t in turns)
+
+    rows = format_conversations(table, reminding).collect()
+    assert "".join(r.formatted for r in sorted(rows, key=lambda r: r.position)) == reminding(turns)
+    assert all(r.history_kept for r in rows)
+    # This template drops the opening turn once there are more than 40.
+    rows = format_conversations(table, lambda turns: "".join(f"{t}\n" for _, t in turns[len(turns) > 40 :])).collect()
+    assert [r.position for r in rows if not r.history_kept] == [40]
+
+
 def test_read_turn_restores_the_role():
     assert read_turn("<|im_start|>a\\\\b\\nc\ntext\nmore<|im_end|>\n") == ("a\\b\nc", "text\nmore")
