@@ -67,161 +67,3 @@ def reach(
         result = materialize(known)
     release(*pieces)
     return result
-
-
-def longest_depth(nodes: DataFrame, edges: DataFrame, key: list[str]) -> DataFrame:
-    """Edge count of the longest path ending at each node of acyclic graphs.
-
-    ``nodes``: ``key + [node]``; ``edges``: ``key + [src, dst]``.  A node
-    without incoming edges has depth 0.  Only nodes whose depth grew in the
-    previous round propagate, so the work per round follows the changes.
-    The graphs must be acyclic (filter them with ``cycle_nodes`` first).
-    """
-    e = edges.select(*key, "src", "dst").distinct()
-    depth = materialize(nodes.select(*key, "node").distinct().withColumn("depth", F.lit(0)), reliable=False)
-    changed = depth
-    rounds = 0
-    while True:
-        rounds += 1
-        cand = (
-            changed.join(e.withColumnRenamed("src", "node"), [*key, "node"])
-            .groupBy(*key, F.col("dst").alias("node"))
-            .agg((F.max("depth") + 1).alias("cand"))
-        )
-        grown = (
-            cand.join(depth, [*key, "node"])
-            .filter(F.col("cand") > F.col("depth"))
-            .select(*key, "node", F.col("cand").alias("depth"))
-        )
-        grown = materialize(grown)
-        if grown.isEmpty():
-            return materialize(depth)
-        depth = _keep(
-            depth.join(grown.withColumnRenamed("depth", "new_depth"), [*key, "node"], "left").select(
-                *key, "node", F.coalesce("new_depth", "depth").alias("depth")
-            ),
-            rounds,
-        )
-        changed = grown
-
-
-def cycle_nodes(edges: DataFrame, key: list[str]) -> DataFrame:
-    """Nodes lying on at least one directed cycle (self-loops included).
-
-    Nodes that cannot be on a cycle are peeled first: repeatedly drop
-    edges whose source has no incoming edge or whose target has no
-    outgoing edge.  Reachability then runs only on what is left, which is
-    empty for acyclic graphs.
-    """
-    e = materialize(edges.select(*key, "src", "dst").distinct(), reliable=False)
-    rounds = 0
-    while True:
-        rounds += 1
-        has_in = e.select(*key, F.col("dst").alias("src")).distinct()
-        has_out = e.select(*key, F.col("src").alias("dst")).distinct()
-        kept = _keep(e.join(has_in, [*key, "src"], "left_semi").join(has_out, [*key, "dst"], "left_semi"), rounds)
-        if kept.count() == e.count():
-            break
-        e = kept
-    on_cycle = reach(e, e.select(*key, F.col("src").alias("origin")).distinct(), key)
-    return on_cycle.filter(F.col("origin") == F.col("node")).select(*key, "node").distinct()
-
-
-def components(edges: DataFrame, key: list[str]) -> DataFrame:
-    """Connected components of undirected graphs by min-label propagation.
-
-    ``edges``: ``key + [src, dst]`` (direction ignored).  Returns
-    ``key + [node, component]`` where ``component`` is the smallest node
-    label (binary order) in the node's component.
-    """
-    both = edges.select(*key, "src", "dst").unionByName(edges.select(*key, F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = materialize(both.distinct(), reliable=False)
-    label = materialize(
-        both.groupBy(*key, F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("component")),
-        reliable=False,
-    )
-    rounds = 0
-    while True:
-        rounds += 1
-        proposed = (
-            label.join(both.withColumnRenamed("src", "node"), [*key, "node"])
-            .groupBy(*key, F.col("dst").alias("node"))
-            .agg(F.min("component").alias("proposed"))
-        )
-        improved = materialize(
-            proposed.join(label, [*key, "node"]).filter(F.col("proposed") < F.col("component")).select(*key, "node", "proposed")
-        )
-        if improved.isEmpty():
-            return materialize(label)
-        label = _keep(
-            label.join(improved, [*key, "node"], "left").select(*key, "node", F.coalesce("proposed", "component").alias("component")),
-            rounds,
-        )
-
-
-def shortest_paths(
-    edges: DataFrame,
-    starts: DataFrame,
-    ends: DataFrame,
-    key: list[str],
-    max_hops: int = 10,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """All shortest start-to-end paths of at most ``max_hops`` edges.
-
-    ``starts``/``ends``: ``key + [node]``.  Returns three tables:
-    ``pairs`` (``key + [start_node, end_node, hops]``), ``on_path``
-    (``key + [start_node, end_node, node, hop]``: every node v with
-    d(s,v) + d(v,t) = d(s,t), ends included) and ``paths``
-    (``key + [start_node, end_node, hops, path]``).  Distances come from
-    one forward search from the starts and one backward search from the
-    ends; paths are then grown only along edges of those shortest-path
-    DAGs, one hop per round.
-    """
-    e = materialize(edges.select(*key, "src", "dst").distinct(), reliable=False)
-    fwd = reach(e, starts.select(*key, F.col("node").alias("origin")), key, max_hops)
-    back_edges = e.select(*key, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    bwd = reach(back_edges, ends.select(*key, F.col("node").alias("origin")), key, max_hops)
-    fwd = fwd.filter(F.col("origin") != F.col("node")).unionByName(
-        starts.select(*key, F.col("node").alias("origin"), F.col("node").alias("node"), F.lit(0).alias("dist"))
-    )
-    bwd = bwd.filter(F.col("origin") != F.col("node")).unionByName(
-        ends.select(*key, F.col("node").alias("origin"), F.col("node").alias("node"), F.lit(0).alias("dist"))
-    )
-    ends_k = ends.select(*key, F.col("node").alias("end_node")).distinct()
-    pairs = materialize(
-        fwd.join(ends_k.withColumnRenamed("end_node", "node"), [*key, "node"], "left_semi")
-        .filter((F.col("origin") != F.col("node")) & (F.col("dist") <= max_hops))
-        .select(*key, F.col("origin").alias("start_node"), F.col("node").alias("end_node"), F.col("dist").alias("hops"))
-        .distinct()
-    )
-    on_path = materialize(
-        pairs.join(fwd.select(*key, F.col("origin").alias("start_node"), "node", F.col("dist").alias("a")), [*key, "start_node"])
-        .join(bwd.select(*key, F.col("origin").alias("end_node"), "node", F.col("dist").alias("b")), [*key, "end_node", "node"])
-        .filter(F.col("a") + F.col("b") == F.col("hops"))
-        .select(*key, "start_node", "end_node", "node", F.col("a").alias("hop"))
-        .distinct()
-    )
-    done = None
-    partial = pairs.select(*key, "start_node", "end_node", "hops", F.col("start_node").alias("last"), F.array("start_node").alias("path"))
-    level = 0
-    max_level = max_hops
-    while level < max_level:
-        level += 1
-        grown = (
-            partial.join(e.withColumnRenamed("src", "last"), [*key, "last"])
-            .join(
-                on_path.filter(F.col("hop") == level).select(*key, "start_node", "end_node", F.col("node").alias("dst")),
-                [*key, "start_node", "end_node", "dst"],
-                "left_semi",
-            )
-            .select(*key, "start_node", "end_node", "hops", F.col("dst").alias("last"), F.concat("path", F.array("dst")).alias("path"))
-        )
-        grown = _keep(grown, level)
-        finished = grown.filter(F.col("hops") == level).drop("last")
-        done = finished if done is None else done.unionByName(finished)
-        partial = grown.filter(F.col("hops") > level)
-        if partial.isEmpty():
-            break
-    if done is None:
-        done = pairs.limit(0).withColumn("path", F.array().cast("array<string>"))
-    return pairs, on_path, materialize(done.distinct())

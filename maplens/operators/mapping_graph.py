@@ -47,12 +47,47 @@ def bfs(adj: dict[str, list[str]], origin: str, max_hops: int | None = None) ->
 
 
 def on_cycle(adj: dict[str, list[str]], nodes) -> set[str]:
-    """Nodes lying on at least one directed cycle (self-loops included)."""
-    out = set()
-    for v in nodes:
-        if any(v == w or v in bfs(adj, w) for w in adj.get(v, ())):
-            out.add(v)
-    return out
+    """Nodes lying on at least one directed cycle (self-loops included).
+
+    One pass of Tarjan's algorithm, with its own stack instead of recursion:
+    a node is on a cycle if its strongly connected component has another
+    member or it links to itself.
+    """
+    found, low, position = set(), {}, {}
+    component, inside = [], set()
+    for root in nodes:
+        if root in position:
+            continue
+        open_nodes = [(root, iter(adj.get(root, ())))]
+        position[root] = low[root] = len(position)
+        component.append(root)
+        inside.add(root)
+        while open_nodes:
+            node, following = open_nodes[-1]
+            for after in following:
+                if after == node:
+                    found.add(node)
+                if after not in position:
+                    position[after] = low[after] = len(position)
+                    component.append(after)
+                    inside.add(after)
+                    open_nodes.append((after, iter(adj.get(after, ()))))
+                    break
+                if after in inside:
+                    low[node] = min(low[node], position[after])
+            else:
+                open_nodes.pop()
+                if open_nodes:
+                    before = open_nodes[-1][0]
+                    low[before] = min(low[before], low[node])
+                if low[node] == position[node]:
+                    members = [component.pop()]
+                    while members[-1] != node:
+                        members.append(component.pop())
+                    inside.difference_update(members)
+                    if len(members) > 1:
+                        found.update(members)
+    return found
 
 
 def longest_depth(adj: dict[str, list[str]], nodes) -> dict[str, int]:
@@ -92,6 +127,24 @@ def all_shortest_paths(adj, radj, s: str, t: str, max_hops: int):
     return total, paths
 
 
+def nodes_on_shortest_paths(adj, radj, starts, ends, max_hops: int) -> list[tuple[str, str, str, int]]:
+    """(start, end, node, distance from the start) of the inner nodes of all shortest paths.
+
+    Distances from every start and to every end tell which nodes lie on a
+    shortest path, so no path is written out, however many there are.
+    """
+    to_end = {t: bfs(radj, t, max_hops) for t in ends}
+    found = []
+    for s in starts:
+        from_start = bfs(adj, s, max_hops)
+        for t in ends:
+            total = from_start.get(t)
+            if total:
+                back = to_end[t]
+                found += [(s, t, v, d) for v, d in from_start.items() if 0 < d < total and back.get(v) == total - d]
+    return found
+
+
 def per_mapping(nodes: DataFrame, edges: DataFrame, key: list[str], fn, schema: str) -> DataFrame:
     """Run ``fn(key_tuple, nodes_pdf, edges_pdf) -> pdf`` once per mapping."""
 

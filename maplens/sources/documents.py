@@ -12,6 +12,9 @@ derived from it never parse a document twice.
 
 from __future__ import annotations
 
+from xml.parsers import expat
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +30,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-# Anything but white space, comments and instructions after the end of the root element.
-_AFTER_ROOT = r"(?s)</(?:POWERMART|(?:\w+:)?IMX)\s*+>(?!(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z)"
+# The root element, after a byte order mark, declarations, comments and instructions.
+ROOT = r"(?s)^\x{FEFF}?(?:\s|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>)*+<([^\s/>]+)"
+
+
+def _well_formed(documents: pd.Series) -> pd.Series:
+    """Whether each text is one well-formed document; NULL stays NULL."""
+
+    def judge(text: str) -> bool:
+        try:
+            expat.ParserCreate().Parse(text, True)
+        except (expat.ExpatError, UnicodeEncodeError):
+            return False
+        return True
+
+    return documents.map(judge, na_action="ignore").astype("boolean")
+
+
+def broken_end(xml: Column) -> Column:
+    """Whether a document, sound up to the end of its root element, has more than one root or text behind it.
+
+    Nearly all documents end with the only end tag of their root, which the
+    first test sees.  The others (roots without content, comments at the end,
+    end tags quoted inside) are given to a strict parser.
+    """
+    end = F.concat(F.lit("</"), F.regexp_extract(xml, ROOT, 1))
+    ends = (F.length(xml) - F.length(F.replace(xml, end, F.lit("")))) / F.length(end)
+    plain = (ends == 1) & F.rtrim(F.translate(xml, "\t\r\n", "   ")).endswith(F.concat(end, F.lit(">")))
+    return ~F.coalesce(F.pandas_udf(_well_formed, "boolean")(F.when(~plain, xml)), F.lit(True))
 
 
 def reject_reason(xml: Column, parsed: Column) -> Column:
@@ -36,7 +65,7 @@ def reject_reason(xml: Column, parsed: Column) -> Column:
     return (
         F.when(xml.isNull(), F.lit(REJECT_NULL))
         .when(xml.rlike(r"^\s*$"), F.lit(REJECT_EMPTY))
-        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull() | xml.rlike(_AFTER_ROOT), F.lit(REJECT_MALFORMED))
+        .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull() | broken_end(xml), F.lit(REJECT_MALFORMED))
     )
 
 

@@ -28,6 +28,20 @@ def test_reject_reasons_and_copies(spark):
     assert [r.xml for r in pc.quarantine.filter("file_id = 2").collect()] == [PC_EXPORT[:500]]
 
 
+def test_what_follows_the_root_decides(spark):
+    # made up for the test: end tags quoted inside, content behind the root, and roots of other forms
+    sound = [
+        PC_EXPORT.replace("</REPOSITORY>", "<!-- </POWERMART> --></REPOSITORY>"),
+        PC_EXPORT.replace("</REPOSITORY>", "<![CDATA[</POWERMART>]]></REPOSITORY>"),
+        PC_EXPORT + "\n<!-- end --> <?done?>\n",
+        "<POWERMART/>",
+        "<POWERMART><POWERMART></POWERMART></POWERMART>",
+    ]
+    broken = ["<POWERMART/>text", "<POWERMART></POWERMART><POWERMART></POWERMART>", "<html></html>junk", PC_EXPORT + "x", PC_EXPORT + "</POWERMART>"]
+    pc = PcCorpus(pc_exports(spark, [(i, xml, T0, T0) for i, xml in enumerate(sound + broken)]))
+    assert sorted((r.file_id, r.reason) for r in pc.quarantine.collect()) == [(i, "malformed") for i in range(len(sound), len(sound + broken))]
+
+
 def test_merged_mapping_elements_number_across(spark):
     doc = PC_EXPORT.replace('<MAPPING NAME="m_orders ">', '<MAPPING NAME="m_orders"><INSTANCE NAME="X"/></MAPPING><MAPPING NAME=" m_orders">')
     pc = PcCorpus(pc_exports(spark, [(1, doc, T0, T0)]))

@@ -1,10 +1,14 @@
 import itertools
 import random
+import time
 
 from pyspark.sql import functions as F
 
 from maplens.operators.graph import reach
-from maplens.operators.mapping_graph import adjacency, all_shortest_paths, longest_depth, on_cycle
+from maplens.operators.mapping_graph import adjacency, all_shortest_paths, bfs, longest_depth, nodes_on_shortest_paths, on_cycle
+from maplens.plans.graph import MappingGraphs
+from maplens.sources.pc import PcCorpus
+from samples import T0, pc_exports
 
 
 def random_graph(seed, n=7, p=0.3, acyclic=False):
@@ -85,3 +89,56 @@ def test_spark_reach_matches_python_bfs(spark):
     origins = e.select("g", F.col("src").alias("origin")).union(e.select("g", F.col("dst").alias("origin"))).distinct()
     got = {(r.g, r.origin, r.node, r.dist) for r in reach(e, origins, ["g"]).collect()}
     assert got == {x for x in expected if (x[0], x[1]) in {(r.g, r.origin) for r in origins.collect()}}
+
+
+def test_cycle_nodes_of_random_graphs():
+    for seed in range(60):
+        nodes, edges = random_graph(seed, n=8, p=0.18)
+        adj = adjacency([a for a, _ in edges], [b for _, b in edges])
+        assert on_cycle(adj, nodes) == {v for v in nodes if any(v in bfs(adj, w) for w in adj.get(v, ()))}
+
+
+def test_large_cyclic_graph_takes_one_pass():
+    n = 100_000
+    adj = {i: [(i + 1) % n, (i + 7) % n] for i in range(n)} | {n + i: [n + i + 1] for i in range(n)}
+    started = time.monotonic()
+    assert len(on_cycle(adj, list(adj))) == n
+    assert time.monotonic() - started < 10
+
+
+def test_nodes_on_paths_without_listing_paths():
+    for seed in range(40):
+        nodes, edges = random_graph(seed)
+        adj = adjacency([a for a, _ in edges], [b for _, b in edges])
+        radj = adjacency([b for _, b in edges], [a for a, _ in edges])
+        listed = {
+            (s, t, v, hop)
+            for s, t in itertools.product(nodes[:3], nodes[3:])
+            for path in all_shortest_paths(adj, radj, s, t, 10)[1]
+            for hop, v in enumerate(path[1:-1], 1)
+        }
+        assert set(nodes_on_shortest_paths(adj, radj, nodes[:3], nodes[3:], 10)) == listed
+    # Ten layers of ten nodes, each linked to all of the next: 10^9 shortest paths.
+    edges = [(10 * i + a, 10 * i + 10 + b) for i in range(9) for a in range(10) for b in range(10)]
+    adj, radj = adjacency(*zip(*edges)), adjacency(*reversed(list(zip(*edges))))
+    assert len(nodes_on_shortest_paths(adj, radj, [0], [99], 10)) == 80
+
+
+def test_paths_leave_out_edges_chosen_per_mapping(spark):
+    """Random mappings, made up for the test, against a search of the remaining edges."""
+    kinds = {"n1": "Source Qualifier"}
+    docs, skipped, expected = [], [], set()
+    for doc in range(6):
+        nodes, edges = random_graph(doc, n=6, p=0.4)
+        instances = "".join(
+            f'<INSTANCE NAME="{v}" TYPE="{"TARGET" if v == "n5" else "TRANSFORMATION"}" TRANSFORMATION_TYPE="{kinds.get(v, "Expression")}"/>' for v in nodes
+        )
+        links = "".join(f'<CONNECTOR FROMINSTANCE="{a}" TOINSTANCE="{b}" TOINSTANCETYPE="x"/>' for a, b in edges)
+        docs.append((doc, f'<POWERMART><REPOSITORY><FOLDER><MAPPING NAME="m">{instances}{links}</MAPPING></FOLDER></REPOSITORY></POWERMART>', T0, T0))
+        skip = f"n{2 + doc % 3}"
+        skipped.append(("PC", doc, "m", skip))
+        best = simple_paths([e for e in edges if e[0] != skip], "n1", "n5", 10)
+        expected |= {(doc, *p) for p in best if len(p) == min(map(len, best))}
+    skip = spark.createDataFrame(skipped, "dialect string, doc_id long, mapping_name string, node string")
+    found = MappingGraphs(PcCorpus(pc_exports(spark, docs)), None, skip).shortest_paths().filter("start_node = 'n1'").collect()
+    assert {(r.doc_id, *r.path) for r in found} == expected
