@@ -294,12 +294,17 @@ def unused_ports(corpora: Corpora) -> DataFrame:
         .select(F.lit("PC").alias("dialect"), F.col("doc_id").cast("bigint"), "mapping_name", "tx_name", "port_name")
     )
     links = bdm_plans.port_neighbours_of(corpora.bdm).select(
-        "doc_id", "mapping_name", F.col("from_tx").alias("tx_name"), F.col("from_port").alias("port_name")
+        F.col("doc_id").alias("d"), F.col("mapping_name").alias("m"), "from_tx", "from_group", "from_port"
     ).distinct()
+    catalog = corpora.bdm.port_catalog.filter(F.col("is_output") & ~F.col("kind").eqNullSafe("target"))
+    # Ports of different groups may share a name.
+    same_port = (
+        (F.col("doc_id") == F.col("d")) & (F.col("mapping_name") == F.col("m")) & (F.col("tx_name") == F.col("from_tx"))
+        & (F.col("port_name") == F.col("from_port")) & F.col("group_name").eqNullSafe(F.col("from_group"))
+    )
     bdm_unused = (
-        corpora.bdm.port_catalog.filter(F.col("is_output") & ~F.col("kind").eqNullSafe("target"))
-        .withColumn("doc_id", F.col("doc_id").cast("bigint"))
-        .join(links, ["doc_id", "mapping_name", "tx_name", "port_name"], "left_anti")
+        catalog.withColumn("doc_id", F.col("doc_id").cast("bigint"))
+        .join(links, same_port, "left_anti")
         .select(F.lit("BDM").alias("dialect"), "doc_id", "mapping_name", "tx_name", "port_name")
     )
     return pc_unused.unionByName(bdm_unused)

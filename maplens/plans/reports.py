@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from maplens.plans import bdm as bdm_plans
 from maplens.plans import pc as pc_plans
 from maplens.plans.graph import MappingGraphs, report_main_of
-from maplens.session import keep, scratch_path
+from maplens.session import keep, released_after, scratch_path
 from maplens.sources.bdm import BdmCorpus
 from maplens.sources.pc import PcCorpus
 from maplens.sources.sinks import write_report
@@ -222,15 +222,19 @@ def bdm_mapping_reports(spark: SparkSession, base_dir: str, out_dir: str | None
     return manifest(b.mappings, reports)
 
 
-def report_cell_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every report of both dialects as one long table of cells."""
-    pc = PcCorpus.load(spark, base_dir)
-    b = BdmCorpus.load(spark, base_dir)
-    graphs = MappingGraphs(pc, b)
-    sheets = {f"pc_report_{k}": v for k, v in pc_reports(pc, PcWorkflows.load(spark, base_dir).session_connections, graphs).items()}
-    sheets.update({f"bdm_report_{k}": v for k, v in bdm_reports(b, graphs).items()})
-    out = None
-    for sheet, df in sheets.items():
-        c = cells(sheet, df)
-        out = c if out is None else out.unionByName(c)
-    return out
+def report_cell_bundle(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every report of both dialects as one long table of cells.
+
+    Each report is written as a partition of that table, so no plan holds
+    more than one of them, and what the reports share is released at the end.
+    """
+    out = out_dir or scratch_path(spark, "report_cells")
+    with released_after():
+        pc, b = PcCorpus.load(spark, base_dir), BdmCorpus.load(spark, base_dir)
+        graphs = MappingGraphs(pc, b)
+        sheets = {f"pc_report_{k}": v for k, v in pc_reports(pc, PcWorkflows.load(spark, base_dir).session_connections, graphs).items()}
+        sheets |= {f"bdm_report_{k}": v for k, v in bdm_reports(b, graphs).items()}
+        write = lambda sheet: cells(sheet, sheets[sheet]).drop("sheet").write.parquet(f"{out}/sheet={sheet}")
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(write, sheets))
+    return spark.read.parquet(out).select("sheet", "doc_id", "mapping_name", "row_num", "col_num", "header", "value")
