@@ -112,3 +112,58 @@ def pc_workflows(spark, docs):
     return spark.createDataFrame(
         rows, "wf_doc_id bigint, doc_id bigint, workflow_name string, file_path string, exported_at timestamp, landed_at timestamp, xml string"
     )
+
+# One transformation of each kind that the two exports above lack.
+PC_KINDS = """<POWERMART><REPOSITORY NAME="R1"><FOLDER NAME="f"><MAPPING NAME="m_kinds">
+  <TRANSFORMATION NAME="FIL" TYPE="Filter">
+    <TABLEATTRIBUTE NAME="Filter Condition" VALUE="AMT &gt; 0&#xA;AND X = 'a, b'"/><TABLEATTRIBUTE NAME="Tracing Level" VALUE="Normal"/>
+  </TRANSFORMATION>
+  <TRANSFORMATION NAME="AGG" TYPE="Aggregator">
+    <TRANSFORMFIELD NAME="REGION" PRECISION="10" EXPRESSIONTYPE="GROUPBY"/><TRANSFORMFIELD NAME="TOTAL" PRECISION="x" EXPRESSIONTYPE="GENERAL"/>
+    <TRANSFORMFIELD NAME="TOTAL" EXPRESSIONTYPE="GENERAL"/>
+  </TRANSFORMATION>
+  <TRANSFORMATION NAME="SRT" TYPE="Sorter"><TRANSFORMFIELD NAME="REGION" SORTDIRECTION="DESCENDING"/><TRANSFORMFIELD NAME="AMT"/></TRANSFORMATION>
+  <TRANSFORMATION NAME="JNR" TYPE="Joiner">
+    <TABLEATTRIBUTE NAME="Join Condition" VALUE="A = B1 AND C = D"/><TABLEATTRIBUTE NAME="Join Type" VALUE="Normal Join"/>
+    <TRANSFORMFIELD NAME="A" PORTTYPE="INPUT/OUTPUT/MASTER"/><TRANSFORMFIELD NAME="B1" PORTTYPE="INPUT/OUTPUT"/>
+  </TRANSFORMATION>
+  <TRANSFORMATION NAME="JNR2" TYPE="Joiner"><TABLEATTRIBUTE NAME="Join Condition" VALUE="none"/></TRANSFORMATION>
+  <TRANSFORMATION NAME="JNR3" TYPE="Joiner"><TABLEATTRIBUTE NAME="Join Type" VALUE="Full"/></TRANSFORMATION>
+</MAPPING></FOLDER></REPOSITORY></POWERMART>"""
+
+
+def _interface(kind, field, names, fields, single=False):
+    """A BDM transformation's ports: one interface per name, with the same fields in each."""
+    outer = f"{kind}Interface" + ("" if single else "s")
+    item = {"sequenceGen": "Sequence", "updateStrategy": "UpdateStrategy"}.get(kind, kind.capitalize())
+    parts = "".join(
+        f"""<{item}DataInterface name="{n}"{' dataCondition="AMT &gt; 1"' if n == 'BIG' else ''}><{kind}Fields>"""
+        + "".join(f'<{field} imx:id="{kind}-{n}-{f}" name="{f}" type="t%2Fint" precision="9" input="true"/>' for f in fields)
+        + f"</{kind}Fields></{item}DataInterface>"
+        for n in names
+    )
+    return f"<{outer}>{parts}</{outer}>"
+
+
+_KINDS = {
+    ("Fil", "filter:FilterTx", 'filterCondition="AMT+%3E+0"'): _interface("filter", "FilterField", ["i"], ["A"], single=True),
+    ("Sql", "sqltx:SqlTx", 'sqlQuery="SELECT 1" active="true" isContinueOnErrorSelected="false" maxOutRowCount="5"'): _interface("sql", "SqlField", ["Input", "Output"], ["Q"]),
+    ("Jav", "javatx:JavaTx", 'active="true" scope="row" importPackagesSnippet="import a;&#xA;import b;" onInputRowMethodSnippet="x++;"'): _interface("java", "JavaField", ["Output", "Output2"], ["J"]),
+    ("Lkp", "lookup:LookupTx", 'multipleMatchHandling="first" updateDynamicCacheCondition="true" returnPort="r1"'): (
+        '<anonymousDso name="T" sqlQuery="SELECT 2" filterCondition="K=1"><defaultConfigs><DSORuntimeConfig connectionName="c1"/><DSORuntimeConfig connectionName="c2"/></defaultConfigs></anonymousDso>'
+    ),
+    ("Rtr", "router:RouterTx", ""): _interface("router", "RouterField", ["BIG", "DEFAULT"], ["A"]),
+    ("Jnr", "joiner:JoinerTx", 'joinType="NORMAL" joinCondition="D.A+%3D+M.B"'): _interface("joiner", "JoinerField", ["Master", "Detail"], ["A"]),
+    ("Agg", "aggregator:AggregatorTx", ""): _interface("aggregator", "AggregatorField", ["i"], ["A", "B"], single=True)
+    + '<groupByFields><fields><TransformationFieldRef transformationField="aggregator-i-A"/></fields></groupByFields>',
+    ("Srt", "sorter:SorterTx", ""): _interface("sorter", "SorterField", ["i"], ["A", "B"], single=True).replace("sorterInterface", "sorterDataInterface")
+    + '<sortKeys><fieldRefs><SortKeyFieldRef direction="DESCENDING"><fieldRef transformationField="sorter-i-B"/></SortKeyFieldRef></fieldRefs></sortKeys>',
+    ("Uni", "union:UnionTx", ""): _interface("union", "UnionField", ["U1"], ["A"]),
+    ("Seq", "sequence:SequenceTx", ""): _interface("sequenceGen", "SequenceField", ["i"], ["NEXTVAL"]),
+    ("Upd", "updatestrategy:UpdateStrategyTx", ""): _interface("updateStrategy", "UpdateStrategyField", ["i"], ["A"], single=True),
+}
+BDM_KINDS = (
+    '<imx:IMX xmlns:imx="i" xmlns:xsi="x" xmlns:mapping="m"><mapping:Mapping imx:id="M" name="m_kinds"><transformations>'
+    + "".join(f'<AbstractTransformation imx:id="{n}" xsi:type="{t}" name="{n}" {a}>{inner}</AbstractTransformation>' for (n, t, a), inner in _KINDS.items())
+    + "</transformations></mapping:Mapping></imx:IMX>"
+)
