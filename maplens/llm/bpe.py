@@ -19,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from maplens.llm.common import read_table, tokenizer_file
 from maplens.llm.word_codes import byte_alphabet
@@ -32,6 +33,8 @@ CACHE_BYTES = 96 << 20
 # Between two letters a blank always starts a new token, and what stands on
 # one side never changes the ids on the other.
 STEADY = re.compile(rb"(?<=[A-Za-z]) (?=[A-Za-z])")
+# The merging library gives up on much longer runs of white space than this.
+LONG_BLANKS = re.compile(r"\s{20000}")
 
 
 def cuts(data: bytes) -> list[int]:
@@ -63,6 +66,7 @@ class ChunkEncoder:
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
         self._encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._vocabulary, self._own = vocabulary, None
         self._chunks: dict[bytes, tuple[bytes, np.ndarray, bytes]] = {}
         self._size = 0
         self.reused = 0
@@ -94,6 +98,9 @@ class ChunkEncoder:
         return known
 
     def encode(self, text: str) -> np.ndarray:
+        if LONG_BLANKS.search(text):
+            self._own = self._own or Tokenizer.from_str(self._vocabulary)
+            return np.array(self._own.encode(text, add_special_tokens=False).ids, np.int32)
         data = text.encode()
         places = [0, *cuts(data), len(data)]
         ids, join = [], b""

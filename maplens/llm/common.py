@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def packed(value: object) -> bytes:
+    """An object of this library as bytes, for a broadcast; ``pickle.loads`` restores it where the library is missing, too."""
+    return cloudpickle.dumps(value)
+
+
 def fold(key: Column, folds: int) -> Column:
     """Fold number of a row: crc32 of its key as text, modulo ``folds``."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % folds

@@ -13,6 +13,7 @@ All scores are whole numbers, exact in doubles up to 2^53.
 from __future__ import annotations
 
 import math
+import pickle
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maplens.llm.common import read_table, stored
+from maplens.llm.common import packed, read_table, stored
 
 BEST = 20
 # Impacts saturate with frequency; the normaliser mixes the length in by a quarter.
@@ -236,13 +237,13 @@ def _one_pass(index: DataFrame, search: Search, ids: list, best: int, n_docs: in
 
     counted = index.select("terms", "ends").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
     search.weigh(n_docs, n_terms, dict(counted.collect()))  # at most PASS_TERMS rows, or one long query's terms
-    shared = spark.sparkContext.broadcast(search)
+    shared = spark.sparkContext.broadcast(packed(search))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = Best(len(ids), best)
+        search, top = pickle.loads(shared.value), Best(len(ids), best)
         for batch in batches:
             for i in range(batch.num_rows):
-                search_row(shared.value, batch.slice(i, 1).to_pylist()[0], top)
+                search_row(search, batch.slice(i, 1).to_pylist()[0], top)
         item = pa.array([ids[q] for q in top.query], pa.int64())
         yield pa.RecordBatch.from_arrays([item, pa.array(top.doc), pa.array(top.score.astype(np.int64))], ["item_id", "doc_id", "score"])
 

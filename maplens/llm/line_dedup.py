@@ -5,13 +5,16 @@ one of two segments.  Lines are therefore split in two, and an index over
 length and segment finds those that share one.  The rest of such lines may
 still differ in one word, so it is split and probed again, until only the
 edited word is left.  What then shares an index entry lies within one edit
-of each other, and each line is linked to the first of them.  Only lines
-that still have company are carried on, and no step pairs the members of a
+of each other.  In order of place, a line then goes if one near it stays, so
+that every removed line has a near copy left.  Only lines that still have
+company are carried on, and no step pairs the members of a
 group, so popular lines and their variants cost no more than others.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,8 +87,29 @@ def _lines_of(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "row", "line_no", F.xxhash64("t", F.length("t")).alias("line"), "t")
 
 
+def _followers(groups: DataFrame) -> DataFrame:
+    """Lines that share a ``key`` with an earlier line that stays, and the first such line (``near``).
+
+    The first line of all its groups stays, and the others of these groups go.
+    That frees lines which had only such others before them, so it is
+    repeated over what is left, until every line is decided.
+    """
+    found, left = [], stored(groups.select("key", "line", "place"), "line-groups")
+    while True:
+        first = left.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
+        led = left.join(first, "key")
+        kept = led.groupBy("line").agg(F.min(F.col("first.line") == F.col("line")).alias("stays")).filter("stays").select("line")
+        # Groups whose first line stays, with all their lines.
+        decided = led.select("key", "first", F.col("line").alias("other")).join(kept, F.col("first.line") == F.col("line"))
+        decided = stored(decided.select("key", F.col("other").alias("line"), "first"), "decided-lines")
+        found.append(decided.filter(F.col("first.line") != F.col("line")).groupBy("line").agg(F.min("first.line").alias("near")))
+        left = stored(left.join(decided.select("line").distinct(), "line", "left_anti"), "line-groups")
+        if left.isEmpty():
+            return reduce(DataFrame.union, found)
+
+
 def near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
-    """An earlier line within one edit, for every line that has one.
+    """The lines to remove, each with an earlier line within one edit that stays.
 
     ``lines`` holds ``line`` (a hash) and ``t`` (its text), repeats included;
     ``places`` holds the first ``place`` of each ``line``.  Returns ``line``
@@ -120,15 +144,7 @@ def near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
     groups = finished[0]
     for more in finished[1:]:
         groups = groups.union(more)
-    placed = groups.join(places, "line")
-    earliest = placed.groupBy("key").agg(F.min(F.struct("place", "line")).alias("first"))
-    links = (
-        placed.join(earliest, "key")
-        .filter(F.col("first.place") < F.col("place"))
-        .groupBy("line")
-        .agg(F.min("first").alias("first"))
-        .select("line", F.col("first.line").alias("near"))
-    )
+    links = _followers(groups.distinct().join(places, "line"))
     checked = links.join(words, "line").join(words.select(F.col("line").alias("near"), F.col("words").alias("near_words")), "near")
     return checked.filter(within_one_edit(F.col("words"), F.col("near_words"))).select("line", "near")
 

@@ -12,6 +12,7 @@ adverts, forms and comments between them.
 
 from __future__ import annotations
 
+import pickle
 import zlib
 from collections.abc import Iterator
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from maplens.llm.common import read_table
+from maplens.llm.common import packed, read_table
 from maplens.llm.html_blocks import Block, page_blocks
 
 # Pages to learn from, and the longest of them in characters.
@@ -266,9 +267,12 @@ def marks_article(block: Block) -> bool:
 
 
 def train_labeller(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Labeller | None:
-    """Fit a labeller on ``sample`` pages at most, chosen by a hash of ``html``; None if there is no text."""
-    short = pages.filter((F.length("html") > 0) & (F.length("html") <= SAMPLE_CHARS)).select("html", F.xxhash64("html").alias("h"))
-    found = [page_blocks(r.html) for r in short.orderBy("h", "html").limit(sample).collect()]
+    """Fit a labeller on ``sample`` pages at most, spread over the table by a hash; None if there is no text."""
+    # Twice as many are picked as needed, since some have no text or are too long.
+    share = min(1.0, 2 * sample / max(pages.count(), 1))
+    picked = F.pmod(F.xxhash64(*pages.columns), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
+    short = pages.filter(picked & (F.length("html") > 0) & (F.length("html") <= SAMPLE_CHARS)).select("html")
+    found = [page_blocks(r.html) for r in short.limit(sample).collect()]
     found = [blocks for blocks in found if blocks]
     if not found:
         return None
@@ -293,11 +297,11 @@ def extract_main_text(pages: DataFrame, labeller: Labeller | None) -> DataFrame:
     them, give an empty text.  A column already named ``text`` is replaced,
     and repeated rows stay.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(labeller)
+    shared = pages.sparkSession.sparkContext.broadcast(packed(labeller))
     carried = [c for c in pages.columns if c not in ("html", "text")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = Words()
+        own_labeller, words = pickle.loads(shared.value), Words()
         for batch in batches:
             blocks = [page_blocks(source.as_py() or "") for source in batch.column(len(carried))]
             texts = [""] * len(blocks)
@@ -306,7 +310,7 @@ def extract_main_text(pages: DataFrame, labeller: Labeller | None) -> DataFrame:
                 # Fewer pages at a time where they are long.
                 own = by_length[-max(1, min(64, 20_000 // len(blocks[by_length[-1]]))) :]
                 del by_length[-len(own) :]
-                chances = shared.value.predict([[features(b, words) for b in blocks[i]] for i in own])
+                chances = own_labeller.predict([[features(b, words) for b in blocks[i]] for i in own])
                 for i, chance in zip(own, chances):
                     texts[i] = "\n\n".join(b.text for b, c in zip(blocks[i], chance) if c >= 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], [*carried, "text"])

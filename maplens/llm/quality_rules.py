@@ -14,7 +14,6 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,19 +42,21 @@ MEASURES = (
 )
 
 
-@cache
-def script_of(letter: str) -> str:
-    """Script of a letter, by the first word of its Unicode name; empty for other characters."""
-    return unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+class Scripts(dict):
+    """Script of each letter, by the first word of its Unicode name; empty for other characters."""
 
+    def __missing__(self, letter: str) -> str:
+        self[letter] = found = unicodedata.name(letter, "").split(" ")[0] if letter.isalpha() else ""
+        return found
 
-def main_script(text: str) -> str:
+
+def main_script(text: str, script_of: Scripts) -> str:
     """Script of most letters of a text; empty without letters."""
     if text.isascii():
         return "LATIN" if re.search("[A-Za-z]", text) else ""
     scripts = Counter()
     for letter, n in Counter(text).items():
-        scripts[script_of(letter)] += n
+        scripts[script_of[letter]] += n
     del scripts[""]
     return min(scripts, key=lambda s: (-scripts[s], s), default="")
 
@@ -101,7 +102,7 @@ def measure_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFram
     kinds = [{"long": pa.int64(), "double": pa.float64(), "string": pa.string()}[c.split()[1]] for c in MEASURES.split(", ")]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(piece_encoder(shared.value))
+        codes, scripts = WordCodes(piece_encoder(shared.value)), Scripts()
         for batch in batches:
             rows = []
             for text in batch.column(batch.num_columns - 1):
@@ -112,7 +113,7 @@ def measure_texts(docs: DataFrame, model: bytes, carried: list[str]) -> DataFram
                 ids = np.frombuffer(codes.of(words), "<u4")
                 rows.append((
                     len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)),
-                    repeated_words(words), *token_measures(ids, chars, first, last), main_script(text),
+                    repeated_words(words), *token_measures(ids, chars, first, last), main_script(text, scripts),
                 ))
             columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)]
             if rows:

@@ -37,6 +37,12 @@ def test_ids_equal_the_tokenizer_library(own, monkeypatch):
         assert encoder.reused > 20
 
 
+def test_very_long_white_space(own):
+    encoder = bpe.ChunkEncoder(tokenizer_file("byte_bpe_50k.json").decode())
+    for text in ("a b" + " " * 2_000_000 + "c", "\n" * 1_100_000, "x " + "\t" * 15_000 + " y"):
+        assert encoder.encode(text).tolist() == own.encode(text, add_special_tokens=False).ids
+
+
 def test_documents(spark, data_dir, own):
     base = os.path.join(data_dir, "sf0.001")
     sha = lambda s: hashlib.sha256(s.encode()).hexdigest()

@@ -33,14 +33,16 @@ def test_bit_parallel_distance(spark):
 
 
 def _expected(docs):
-    seen, kept = [], {}
+    """Texts without the lines that equal an earlier line or lie near one that stays."""
+    seen, stay, kept = [], [], {}
     for doc_id, text in sorted(docs):
         lines = []
         for line in text.split("\n"):
             words = line.split()
-            near = any(words == s or min(len(words), len(s)) >= MIN_WORDS and _edits(words, s) <= 1 for s in seen if abs(len(s) - len(words)) < 2)
-            if not (words and near):
+            near = any(min(len(words), len(s)) >= MIN_WORDS and _edits(words, s) <= 1 for s in stay if abs(len(s) - len(words)) < 2)
+            if not words or not near and words not in seen:
                 lines.append(line)
+                stay += [words] if words else []
             seen += [words] if words else []
         kept[doc_id] = "\n".join(lines)
     return kept
@@ -57,6 +59,14 @@ def test_lines_equal_brute_force(spark):
     assert {r.doc_id: r.text for r in got} == _expected(docs)
 
 
+def test_chains_keep_a_near_copy(spark):
+    """Each line of the chain, made up for the test, changes one more word."""
+    lines = [" ".join(f"new{i}" if i < n else f"old{i}" for i in range(12)) for n in range(9)]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.text} == {0, 2, 4, 6, 8}
+    assert {r.doc_id: r.removed[0].first_doc_id for r in got if r.removed} == {1: 0, 3: 2, 5: 4, 7: 6}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame(
         [(2, "a b\nc", 1), (1, "a b", 1), (1, "a b", 1), (3, None, 1), (4, "", 1), (None, "x " * 60_000 + "\nx y", 1), (5, "x y\n\nx y", 1)],
