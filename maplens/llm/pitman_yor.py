@@ -1,10 +1,12 @@
 """Scoring of texts with a hierarchical Pitman-Yor language model.
 
-Every class of preceding words has its own restaurant, and all of them share
-one parent over single words.  Customers (word occurrences) are seated by
-repeated sampling; tables send a customer to the parent.  Probabilities come
-from counts averaged over the samples, and what discounts set aside is the
-chance of a word never seen.
+Every preceding word of some frequency has its own restaurant.  Rarer ones,
+after which too little was seen, share one for each class (length and closing
+mark).  All restaurants have one parent over single words.  Customers (word
+occurrences) are seated by repeated sampling; tables send a customer to the
+parent.  Probabilities come from counts averaged over the samples.  What
+discounts set aside in the parent is the chance of words never seen, shared
+evenly among as many of them as there are known words.
 
 Word counts grow with the corpus, so they are never gathered in one place:
 occurrences are dealt out by word, each part seats its own words, and texts
@@ -14,6 +16,7 @@ over all parts and only their counts meet.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,31 +25,33 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.llm.common import fold, read_table, stored
+from maplens.llm.common import fold, packed, read_table, stored
 
 FOLDS, HELD_OUT = 7, 2
-# Restaurants: what a word follows.  The lowest bits of a word's id hold the one it opens.
-CONTEXTS = 64
+# Classes of preceding words.  The lowest bits of a word's id hold its own.
+CLASSES = 64
+# A preceding word has its own restaurant from this share of all words on, so there are fewer than 60,000.
+OWN_CONTEXT = 1 / 60_000
 END = 0
 STRENGTH = 1.0
 # Rounds of seating, and how many of the last ones are averaged.
 ROUNDS, AVERAGED = 4, 3
 # Characters per part; occurrences of a part (about a tenth of them) fit one task.
-PART_CHARS = 12_000_000
+PART_CHARS = 8_000_000
 # Occurrences sent on at a time by a task.
-BLOCK_WORDS = 500_000
+BLOCK_WORDS = 250_000
 # Words with more than this share of an average part's occurrences are spread over all parts.
 SPREAD_SHARE = 0.2
 
 
 class WordIds(dict):
-    """64-bit id of each word: a hash, with the context that the word opens in the lowest bits."""
+    """64-bit id of each word: a hash, with the class of the word in the lowest bits."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         mark = 1 if word.endswith(b".") else 2 if word.endswith(b",") else 0
-        found = xxhash.xxh64_intdigest(word) // CONTEXTS * CONTEXTS + 1 + 3 * min(len(word) - 1, 20) + mark % 3
+        found = xxhash.xxh64_intdigest(word) // CLASSES * CLASSES + 1 + 3 * min(len(word) - 1, 20) + mark % 3
         self[word] = found
         return found
 
@@ -92,7 +97,7 @@ def sample_counts(word: np.ndarray, context: np.ndarray, count: np.ndarray, part
     totals = np.bincount(word, count, n_words)
     parent = totals / max(totals.sum() * parts, 1)
     own, above = discount_of(count), discount_of(np.bincount(word[count > 0], minlength=n_words))
-    fresh = (STRENGTH + own * parts * np.bincount(context[count > 0], minlength=CONTEXTS))[context]
+    fresh = (STRENGTH + own * parts * np.bincount(context[count > 0], minlength=int(context.max(initial=0)) + 1))[context]
     pairs, words, customers = np.zeros(len(word)), np.zeros(n_words), np.zeros(n_words)
     for i in range(ROUNDS):
         tables = seat(count, parent[word], fresh, own, random)
@@ -120,12 +125,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single
     words with add-one smoothing) and ``score``.  A NULL text counts as
     empty and consists of its end alone.  Repeated rows are scored alike.
-    With nothing to learn from, every word is new and certain to be.
+    With nothing to learn from, every word is new.
     """
     keyed = docs.select("text", "learn", F.xxhash64("doc_id", "text", "learn").alias("row"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(8, chars // PART_CHARS)
-    frequent = _frequent_words(docs, parts)
+    frequent, contexts = _frequent_words(docs, parts)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, waiting, size = WordIds(), [], 0
@@ -134,10 +139,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 waiting.append((row, learn, word_ids(text, ids)))
                 size += len(waiting[-1][2])
                 if size >= BLOCK_WORDS:
-                    yield _block(waiting, frequent, parts)
+                    yield _block(waiting, frequent, contexts, parts)
                     waiting, size = [], 0
         if waiting:
-            yield _block(waiting, frequent, parts)
+            yield _block(waiting, frequent, contexts, parts)
 
     def learn(part: pd.DataFrame) -> pd.DataFrame:
         return _learn_part(part, frequent, parts)
@@ -146,19 +151,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learned = stored(dealt.groupBy("part").applyInPandas(learn, PART), "word-parts")
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((2, CLASSES + len(contexts)))
         for batch in batches:
             for _, part in batch.iterrows():
-                yield _totals(part, frequent)
+                yield _totals(part, frequent, sums)
+        yield pd.concat([_named(kind, n) for kind, n in zip(("customers", "pairs"), sums)])
 
     sums = learned.select("word", "context", "count", "pairs", "parent", "customers").mapInPandas(totals, "kind string, i long, j long, n double")
-    # A few numbers for each context, and for each frequent word in each context.
-    model = _Model(frequent, sums.groupBy("kind", "i", "j").agg(F.sum("n").alias("n")).collect())
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A few numbers for each context, and for each frequent word in the contexts where it stands.
+    collected = sums.groupBy("kind", "i", "j").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    model = _Model(frequent, CLASSES + len(contexts), collected)
+    shared = docs.sparkSession.sparkContext.broadcast(packed(model))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own_model = pickle.loads(shared.value)
         for batch in batches:
             for _, part in batch.iterrows():
-                yield shared.value.score(part)
+                yield own_model.score(part)
 
     by_row = learned.mapInPandas(score, SUMS).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("ends", "n_tokens", "n_known", "base_score", "score")))
     # Each text has one end, so the ends tell how many equal rows were summed.
@@ -169,8 +178,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return rows.join(scored, "_row").drop("_row").withColumn("train_tokens", F.lit(int(model.tokens)))
 
 
-def _frequent_words(docs: DataFrame, parts: int) -> np.ndarray:
-    """Sorted ids of words too frequent for one of ``parts`` parts, counted over all texts; the end is always one."""
+def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ids of words too frequent for one of ``parts`` parts, and of those that are contexts of their own.
+
+    Words are counted over all texts.  The end is always too frequent.
+    """
 
     def counted(waiting: list[np.ndarray]) -> pd.DataFrame:
         words, n = np.unique(np.concatenate(waiting), return_counts=True)
@@ -191,18 +203,27 @@ def _frequent_words(docs: DataFrame, parts: int) -> np.ndarray:
     counts = stored(docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     # Fewer than parts / SPREAD_SHARE words can be that frequent.
-    found = counts.filter(F.col("n") > SPREAD_SHARE * total / parts).select("word").collect()
-    return np.unique(np.array([END, *(r.word for r in found)], np.int64).view(np.uint64))
+    ids = lambda share: [r.word for r in counts.filter(F.col("n") > share * total).select("word").collect()]
+    as_ids = lambda found: np.unique(np.array(found, np.int64).view(np.uint64))
+    return as_ids([END, *ids(SPREAD_SHARE / parts)]), as_ids(ids(OWN_CONTEXT))
+
+
+def _named(kind: str, sums: np.ndarray) -> pd.DataFrame:
+    i = np.flatnonzero(sums)
+    return pd.DataFrame({"kind": kind, "i": i, "j": 0, "n": sums[i]})
 
 
-def _block(texts: list[tuple[int, bool, np.ndarray]], frequent: np.ndarray, parts: int) -> pd.DataFrame:
+def _block(texts: list[tuple[int, bool, np.ndarray]], frequent: np.ndarray, contexts: np.ndarray, parts: int) -> pd.DataFrame:
     """Occurrences of some texts, by the part that learns each word."""
     word = np.concatenate([w for *_, w in texts])
     before = np.concatenate([np.concatenate([[np.uint64(0)], w[:-1]]) for *_, w in texts])
-    context = (before % np.uint64(CONTEXTS)).astype(np.uint8)
+    context = (before % np.uint64(CLASSES)).astype(np.uint16)
+    if len(contexts):
+        at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
+        context = np.where(contexts[at] == before, CLASSES + at, context).astype(np.uint16)
     doc = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(w) for *_, w in texts])
     docs, learn = np.array([r for r, *_ in texts], np.int64), np.array([x for _, x, _ in texts], bool)
-    part = (word // np.uint64(CONTEXTS) % np.uint64(parts)).astype(np.int64)
+    part = (word // np.uint64(CLASSES) % np.uint64(parts)).astype(np.int64)
     part[np.isin(word, frequent)] = int(docs[0]) % parts
     order = np.lexsort((word, part))
     rows = []
@@ -217,7 +238,7 @@ def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.Data
     """Counts of one part's words and contexts, with its occurrences in their order."""
     part = part.assign(first=[d[:8] for d in part["docs"]]).sort_values(["first", "docs", "word"])
     join = lambda column, kind: np.concatenate([np.frombuffer(b, kind) for b in part[column]])
-    word, context, learn = join("word", np.uint64), join("context", np.uint8), join("learn", bool)
+    word, context, learn = join("word", np.uint64), join("context", np.uint16), join("learn", bool)
     starts = np.cumsum([0, *(len(d) // 8 for d in part["docs"])])[:-1]
     doc = join("doc", np.uint32).astype(np.int64) + np.repeat(starts, [len(d) // 4 for d in part["doc"]])
     order = np.lexsort((context, word))
@@ -240,18 +261,18 @@ def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.Data
     return pd.DataFrame([(int(part["part"].iloc[0]), *(c.tobytes() for c in columns))], columns=[c.split()[0] for c in PART.split(", ")])
 
 
-def _totals(part: pd.Series, frequent: np.ndarray) -> pd.DataFrame:
-    """Sums over a part that the whole model needs."""
-    word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint8)
+def _totals(part: pd.Series, frequent: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
+    """Sums over a part that the whole model needs; those by context are added to ``sums``."""
+    word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint16)
     count, pairs = np.frombuffer(part["count"], np.uint32), np.frombuffer(part["pairs"], np.float32)
     own = word >> np.uint64(63) == 1
     own &= ~np.isin(word, frequent)
-    rows = [("customers", u, 0, n) for u, n in enumerate(np.bincount(context[own], count[own], CONTEXTS))]
-    rows += [("pairs", u, 0, n) for u, n in enumerate(np.bincount(context[own], pairs[own], CONTEXTS))]
+    for total, values in zip(sums, (count, pairs)):
+        total += np.bincount(context[own], values[own], len(total))
     first = own & np.concatenate([[True], word[1:] != word[:-1]])
     parent, sent = np.frombuffer(part["parent"], np.float32), np.frombuffer(part["customers"], np.float32)
     known = np.unique(word[own & (count > 0)])
-    rows += [("parent", 0, 0, parent[first].sum(dtype=float)), ("sent", 0, 0, sent[first].sum(dtype=float)), ("words", 0, 0, len(known))]
+    rows = [("parent", 0, 0, parent[first].sum(dtype=float)), ("sent", 0, 0, sent[first].sum(dtype=float)), ("words", 0, 0, len(known))]
     often = pd.DataFrame({"kind": "frequent", "i": np.searchsorted(frequent, word[~own]), "j": context[~own].astype(int), "n": count[~own]})
     return pd.concat([pd.DataFrame(rows, columns=["kind", "i", "j", "n"]), often]).astype({"n": float})
 
@@ -259,32 +280,36 @@ def _totals(part: pd.Series, frequent: np.ndarray) -> pd.DataFrame:
 class _Model:
     """Totals of the whole model and the counts of frequent words."""
 
-    def __init__(self, frequent: np.ndarray, sums: list):
-        self.frequent, n = frequent, len(frequent)
-        found = {(r.kind, r.i): r.n for r in sums if r.kind != "frequent"}
-        one = lambda kind, size: np.array([found.get((kind, i), 0.0) for i in range(size)])
-        counts = np.zeros((n, CONTEXTS), np.int64)
-        for r in sums:
-            if r.kind == "frequent":
-                counts[r.i, r.j] = r.n
-        word, context = (x.ravel() for x in np.indices(counts.shape))
-        pairs, parent, sent = sample_counts(word, context, counts.ravel(), 1, 1)
-        self.pairs, self.parent, self.counts = pairs.reshape(counts.shape), parent, counts.sum(1)
-        customers = one("customers", CONTEXTS) + counts.sum(0)
+    def __init__(self, frequent: np.ndarray, n_contexts: int, sums: pd.DataFrame):
+        self.frequent, self.n_contexts = frequent, n_contexts
+        often = sums[sums["kind"] == "frequent"].sort_values(["i", "j"])
+        word, context, count = often["i"].to_numpy(), often["j"].to_numpy(), often["n"].to_numpy().astype(np.int64)
+        by_context = lambda values: np.bincount(context, values, n_contexts)
+
+        def one(kind: str, size: int) -> np.ndarray:
+            found = sums[sums["kind"] == kind]
+            return np.bincount(found["i"], found["n"], size)
+
+        self.keys = word * n_contexts + context
+        self.pairs, parent, sent = sample_counts(word, context, count, 1, 1)
+        pad = lambda values: np.pad(values, (0, len(frequent) - len(values)))
+        self.parent, self.counts = pad(parent), np.bincount(word, count, len(frequent))
+        customers = one("customers", n_contexts) + by_context(count)
         self.tokens, self.words = customers.sum(), one("words", 1)[0] + (self.counts > 0).sum()
         self.customers = STRENGTH + customers
         # What the discounted counts leave free goes to the parent, and there to new words.
-        self.free = 1 - (one("pairs", CONTEXTS) + self.pairs.sum(0)) / self.customers
+        self.free = 1 - (one("pairs", n_contexts) + by_context(self.pairs)) / self.customers
         self.sent = STRENGTH + one("sent", 1)[0] + sent.sum()
-        self.unseen = 1 - (one("parent", 1)[0] + parent.sum()) / self.sent
+        self.unseen = (1 - (one("parent", 1)[0] + parent.sum()) / self.sent) / (self.words + 1)
 
     def score(self, part: pd.Series) -> pd.DataFrame:
         """Sums of one part by text."""
-        word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint8)
+        word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint16).astype(np.int64)
         pairs, parent, total = (np.frombuffer(part[c], t).astype(float) for c, t in (("pairs", np.float32), ("parent", np.float32), ("total", np.uint32)))
         at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
         often = self.frequent[at] == word
-        pairs[often], parent[often], total[often] = self.pairs[at, context][often], self.parent[at[often]], self.counts[at[often]]
+        pairs[often] = self.pairs[np.searchsorted(self.keys, at[often] * self.n_contexts + context[often])]
+        parent[often], total[often] = self.parent[at[often]], self.counts[at[often]]
         above = np.where(total > 0, parent / self.sent, self.unseen)
         chance = np.log10(np.maximum(pairs / self.customers[context] + self.free[context] * above, 1e-300))
         base = np.log10((total + 1) / (self.tokens + self.words + 1))

@@ -9,6 +9,7 @@ it, so each shard is searched by its own members and by those visitors.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.llm.common import read_table, stored
+from maplens.llm.common import packed, read_table, stored
 from maplens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -134,12 +135,13 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     share = min(1.0, SAMPLE_PER_SHARD * 2**depth / max(n, 1) + 1e-6)
     by_hash = F.pmod(F.xxhash64("print"), F.lit(1_000_000)) < int(share * 1_000_000) + 1
     sample = np.array([r[0] for r in prints.filter(by_hash).collect()], np.int64).view(np.uint64)
-    tree = spark.sparkContext.broadcast(VantageTree(sample, depth))
+    tree = spark.sparkContext.broadcast(packed(VantageTree(sample, depth)))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own_tree = pickle.loads(tree.value)
         for batch in batches:
             own = batch["print"].to_numpy()
-            rows, shards, member = tree.value.place(own.view(np.uint64), max_bits)
+            rows, shards, member = own_tree.place(own.view(np.uint64), max_bits)
             yield pd.DataFrame({"print": own[rows], "shard": shards, "member": member})
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:

@@ -10,6 +10,7 @@ distribution fitted to clean texts tells how surprising a passage is.
 from __future__ import annotations
 
 import math
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maplens.llm.common import fold, read_table, training_labels
+from maplens.llm.common import fold, packed, read_table, training_labels
 
 FOLDS, HELD_OUT = 4, 2
 FLAG = 0.3
@@ -229,11 +230,11 @@ def find_toxic_passages(docs: DataFrame, model: ToxicityModel, chance: float = 0
     ``chance`` of clean texts of this length would hold.  Texts without
     words, NULL included, get the score of a text without any passage.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(packed(model))
     schema = "doc_id long, score double, passages array<struct<passage string, surprise double>>"
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = shared.value
+        model = pickle.loads(shared.value)
         scores = WordScores(model.odds)
         for batch in batches:
             surprises, passages = [], []
