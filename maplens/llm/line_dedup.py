@@ -119,7 +119,8 @@ def near_lines(lines: DataFrame, places: DataFrame) -> DataFrame:
     size = F.size("words")
     roles = F.array(*(F.struct(F.lit(g).alias("grown"), F.lit(l).alias("longer")) for g, l in ((False, False), (True, False), (True, True))))
     hashed = F.transform(F.split("t", " +"), lambda w: F.xxhash64(w)).alias("words")
-    parts = lines.select("line", hashed).filter(size >= MIN_WORDS).select("line", "words", F.explode(roles).alias("r"))
+    # Short lines have no role; a filter on their size would split every line twice.
+    parts = lines.select("line", hashed).select("line", "words", F.explode(F.when(size >= MIN_WORDS, roles)).alias("r"))
     parts = parts.select("line", "words", "r.*", F.xxhash64(size - F.col("r.longer").cast("int")).alias("key"))
     split = F.explode(_halves(F.col("words"), F.col("key"), F.col("grown"), F.col("longer"))).alias("h")
     # The first round moves index keys only; words follow for lines that have company.

@@ -36,8 +36,8 @@ END = 0
 STRENGTH = 1.0
 # Rounds of seating, and how many of the last ones are averaged.
 ROUNDS, AVERAGED = 4, 3
-# Characters per part; occurrences of a part (about a tenth of them) fit one task.
-PART_CHARS = 8_000_000
+# Characters per part; occurrences of a part (about a fifth of them) fit one task.
+PART_CHARS = 3_000_000
 # Occurrences sent on at a time by a task.
 BLOCK_WORDS = 250_000
 # Words with more than this share of an average part's occurrences are spread over all parts.
