@@ -466,19 +466,24 @@ def current_mapping_upsert(spark: SparkSession, base_dir: str, table_dir: str |
     """
     c = Corpora(spark, base_dir)
     root = f"{(table_dir or scratch_path(spark, 'current_mappings')).rstrip('/')}/versions"
-    complete = _merges(spark, f"{root}/merge-*/_SUCCESS", parent=True)
+    complete = numbered_folders(spark, f"{root}/merge-*/_SUCCESS", up=1)
     existing = spark.read.parquet(f"{root}/merge-{max(complete)}") if complete else None
-    path = f"{root}/merge-{max(_merges(spark, f'{root}/merge-*'), default=0) + 1}"
+    path = f"{root}/merge-{max(numbered_folders(spark, f'{root}/merge-*'), default=0) + 1}"
     merge_current(existing, c.mappings).write.parquet(path)
     return current_versions(spark.read.parquet(path)).select(*NK, "doc_id", "exported_at", "n_versions")
 
 
-def _merges(spark: SparkSession, pattern: str, parent: bool = False) -> list[int]:
-    """Numbers of the merge folders that match ``pattern``, by themselves or as parents of a file."""
+def numbered_folders(spark: SparkSession, pattern: str, up: int = 0) -> list[int]:
+    """Numbers at the end of the folder names that match ``pattern``, or of those ``up`` levels above what matches."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    folders = [f.getPath().getParent() if parent else f.getPath() for f in found]
-    return [int(f.getName().rsplit("-", 1)[1]) for f in folders]
+    numbers = []
+    for status in found:
+        folder = status.getPath()
+        for _ in range(up):
+            folder = folder.getParent()
+        numbers.append(int(folder.getName().rsplit("-", 1)[1]))
+    return numbers
 
 
 def mapping_version_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
