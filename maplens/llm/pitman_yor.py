@@ -8,20 +8,23 @@ parent.  Probabilities come from counts averaged over the samples.  What
 discounts set aside in the parent is the chance of words never seen, shared
 evenly among as many of them as there are known words.
 
-Word counts grow with the corpus, so they are never gathered in one place:
-occurrences are dealt out by word, each part seats its own words, and texts
-get their sums back from all parts.  The few most frequent words are spread
-over all parts and only their counts meet.
+Word counts grow with the corpus, so they are never gathered in one place.
+Texts are taken in blocks.  A block sends each of its (word, context) pairs
+once to the part that seats the word, gets the pair's probability back, and
+adds up its texts.  The few most frequent words are spread over all parts and
+only their counts meet.
 """
 
 from __future__ import annotations
 
 import pickle
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +39,10 @@ END = 0
 STRENGTH = 1.0
 # Rounds of seating, and how many of the last ones are averaged.
 ROUNDS, AVERAGED = 4, 3
-# Characters per part; occurrences of a part (about a fifth of them) fit one task.
-PART_CHARS = 3_000_000
-# Occurrences sent on at a time by a task.
-BLOCK_WORDS = 250_000
+# Characters per part; the pairs of a part (about a tenth of them) fit one task.
+PART_CHARS = 5_000_000
+# Words per block of texts.
+BLOCK_WORDS = 500_000
 # Words with more than this share of an average part's occurrences are spread over all parts.
 SPREAD_SHARE = 0.2
 
@@ -111,11 +114,13 @@ def sample_counts(word: np.ndarray, context: np.ndarray, count: np.ndarray, part
     return pairs, words, customers
 
 
+PIECE = "part long, block long, word binary, runs binary, context binary, count binary, texts binary, lengths binary, docs binary"
 PART = (
-    "part long, word binary, context binary, runs binary, count binary, pairs binary, parent binary, total binary, "
-    "customers binary, doc binary, docs binary"
+    "part long, blocks binary, sizes binary, often binary, runs binary, parent binary, total binary, context binary, "
+    "count binary, pairs binary, first binary, parent_sum double, sent_sum double, n_words long, "
+    "block long, texts binary, lengths binary, docs binary, text_runs binary"
 )
-SUMS = "row long, ends long, n_tokens long, n_known long, base_score double, score double"
+SUMS = "row long, n_tokens long, n_known long, base_score double, score double"
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -123,9 +128,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     Returns the columns of ``docs`` without ``text`` and, per row,
     ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` (single
-    words with add-one smoothing) and ``score``.  A NULL text counts as
-    empty and consists of its end alone.  Repeated rows are scored alike.
-    With nothing to learn from, every word is new.
+    words with add-one smoothing) and ``score``; these replace columns of the
+    same names.  A NULL text counts as empty and consists of its end alone.
+    Repeated rows are scored alike.  With nothing to learn from, every word
+    is new.
     """
     keyed = docs.select("text", "learn", F.xxhash64("doc_id", "text", "learn").alias("row"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -134,34 +140,37 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, waiting, size = WordIds(), [], 0
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for row, learn, text in zip(batch["row"], batch["learn"], batch["text"]):
                 waiting.append((row, learn, word_ids(text, ids)))
                 size += len(waiting[-1][2])
                 if size >= BLOCK_WORDS:
-                    yield _block(waiting, frequent, contexts, parts)
-                    waiting, size = [], 0
+                    yield _block(block, waiting, frequent, contexts, parts)
+                    block, waiting, size = block + 1, [], 0
         if waiting:
-            yield _block(waiting, frequent, contexts, parts)
+            yield _block(block, waiting, frequent, contexts, parts)
 
     def learn(part: pd.DataFrame) -> pd.DataFrame:
         return _learn_part(part, frequent, parts)
 
-    dealt = keyed.mapInPandas(deal, "part long, word binary, context binary, doc binary, docs binary, learn binary")
-    learned = stored(dealt.groupBy("part").applyInPandas(learn, PART), "word-parts")
+    learned = stored(keyed.mapInPandas(deal, PIECE).groupBy("part").applyInPandas(learn, PART), "word-parts")
+    of_words, of_texts = learned.filter("blocks IS NOT NULL"), learned.filter("texts IS NOT NULL")
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros((2, CLASSES + len(contexts)))
         for batch in batches:
             for _, part in batch.iterrows():
-                yield _totals(part, frequent, sums)
+                yield _totals(part, sums)
         yield pd.concat([_named(kind, n) for kind, n in zip(("customers", "pairs"), sums)])
 
-    sums = learned.select("word", "context", "count", "pairs", "parent", "customers").mapInPandas(totals, "kind string, i long, j long, n double")
+    read = of_words.select("often", "runs", "context", "count", "pairs", "first", "parent_sum", "sent_sum", "n_words")
+    sums = read.mapInPandas(totals, "kind string, i long, j long, n double")
     # A few numbers for each context, and for each frequent word in the contexts where it stands.
     collected = sums.groupBy("kind", "i", "j").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    model = _Model(frequent, CLASSES + len(contexts), collected)
+    model = _Model(len(frequent), CLASSES + len(contexts), collected)
     shared = docs.sparkSession.sparkContext.broadcast(packed(model))
+    tokens, smoothed = int(model.tokens), float(model.tokens + model.words + 1)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own_model = pickle.loads(shared.value)
@@ -169,13 +178,18 @@ def score_texts(docs: DataFrame) -> DataFrame:
             for _, part in batch.iterrows():
                 yield own_model.score(part)
 
-    by_row = learned.mapInPandas(score, SUMS).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("ends", "n_tokens", "n_known", "base_score", "score")))
-    # Each text has one end, so the ends tell how many equal rows were summed.
-    per_row = [(F.col(c) / F.col("ends")).cast(t).alias(c) for c, t in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double"))]
-    rest = [c for c in docs.columns if c != "text"]
+    def add_up(block: pd.DataFrame) -> pd.DataFrame:
+        return _sums_of_texts(block, smoothed)
+
+    scored = of_words.select("part", "blocks", "sizes", "often", "runs", "parent", "total", "context", "pairs")
+    scored = scored.mapInPandas(score, "block long, part long, chance binary, total binary")
+    by_block = scored.unionByName(of_texts.select("block", "texts", "lengths", "docs", "text_runs"), allowMissingColumns=True)
+    names = ["n_tokens", "n_known", "base_score", "score"]
+    # Equal rows have equal sums, up to the order of adding.
+    by_row = by_block.groupBy("block").applyInPandas(add_up, SUMS).groupBy(F.col("row").alias("_row")).agg(*(F.max(c).alias(c) for c in names))
+    rest = [c for c in docs.columns if c not in ("text", "train_tokens", *names)]
     rows = docs.select(*rest, F.xxhash64("doc_id", "text", "learn").alias("_row"))
-    scored = by_row.select(F.col("row").alias("_row"), *per_row)
-    return rows.join(scored, "_row").drop("_row").withColumn("train_tokens", F.lit(int(model.tokens)))
+    return rows.join(by_row, "_row").drop("_row").withColumn("train_tokens", F.lit(tokens))
 
 
 def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -213,75 +227,104 @@ def _named(kind: str, sums: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"kind": kind, "i": i, "j": 0, "n": sums[i]})
 
 
-def _block(texts: list[tuple[int, bool, np.ndarray]], frequent: np.ndarray, contexts: np.ndarray, parts: int) -> pd.DataFrame:
-    """Occurrences of some texts, by the part that learns each word."""
+def _squeezed(values: np.ndarray) -> bytes:
+    """Numbers as compressed bytes, equal places of all numbers together."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def _restored(data: bytes, kind: type) -> np.ndarray:
+    places = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
+def _block(block: int, texts: list[tuple[int, bool, np.ndarray]], frequent: np.ndarray, contexts: np.ndarray, parts: int) -> pd.DataFrame:
+    """The different (word, context) pairs of some texts, by the part that learns each word, and which pairs each text has.
+
+    Pairs are numbered in order of part, word and context.
+    """
     word = np.concatenate([w for *_, w in texts])
     before = np.concatenate([np.concatenate([[np.uint64(0)], w[:-1]]) for *_, w in texts])
-    context = (before % np.uint64(CLASSES)).astype(np.uint16)
+    lengths = np.array([len(w) for *_, w in texts], np.uint32)
+    docs, learn = np.array([r for r, *_ in texts], np.int64), np.array([x for _, x, _ in texts], bool)
+    context = (before % np.uint64(CLASSES)).astype(np.int64)
     if len(contexts):
         at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
-        context = np.where(contexts[at] == before, CLASSES + at, context).astype(np.uint16)
-    doc = np.repeat(np.arange(len(texts), dtype=np.uint32), [len(w) for *_, w in texts])
-    docs, learn = np.array([r for r, *_ in texts], np.int64), np.array([x for _, x, _ in texts], bool)
-    part = (word // np.uint64(CLASSES) % np.uint64(parts)).astype(np.int64)
-    part[np.isin(word, frequent)] = int(docs[0]) % parts
-    order = np.lexsort((word, part))
+        context = np.where(contexts[at] == before, CLASSES + at, context)
+    words, number = np.unique(word, return_inverse=True)
+    part = (words // np.uint64(CLASSES) % np.uint64(parts)).astype(np.int64)
+    part[np.isin(words, frequent)] = int(docs[0]) % parts
+    order = np.argsort(part, kind="stable")
+    words, part, rank = words[order], part[order], np.empty(len(words), np.int64)
+    rank[order] = np.arange(len(words))
+    pairs, pair = np.unique(rank[number] << 16 | context, return_inverse=True)
+    count = np.bincount(pair, np.repeat(learn, lengths), len(pairs)).astype(np.uint32)
+    runs = np.bincount(pairs >> 16, minlength=len(words)).astype(np.uint32)
+    context, ends = (pairs & 0xFFFF).astype(np.uint16), np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
     rows = []
-    for p, at in zip(*np.unique(part[order], return_index=True)):
-        own = order[at : at + np.searchsorted(part[order[at:]], p, "right")]
-        used, inside = np.unique(doc[own], return_inverse=True)
-        rows.append((int(p), word[own].tobytes(), context[own].tobytes(), inside.astype(np.uint32).tobytes(), docs[used].tobytes(), learn[used].tobytes()))
-    return pd.DataFrame(rows, columns=["part", "word", "context", "doc", "docs", "learn"])
+    found, starts = np.unique(part, return_index=True)
+    for p, a, b in zip(found.tolist(), starts, [*starts[1:], len(words)]):
+        own = slice(ends[a], ends[b])
+        rows.append((p, block, words[a:b].tobytes(), runs[a:b].tobytes(), context[own].tobytes(), count[own].tobytes(), None, None, None))
+    # A text's sum does not depend on order, so its pairs are sorted and only the steps between them kept.
+    sorted_pairs = np.sort(np.repeat(np.arange(len(texts)), lengths) << 32 | pair) & 0xFFFFFFFF
+    steps = np.diff(sorted_pairs, prepend=0).astype(np.int32)
+    rows.append((int(docs[0]) % parts, block, None, _squeezed(runs), None, None, _squeezed(steps), lengths.tobytes(), docs.tobytes()))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE.split(", ")])
 
 
 def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.DataFrame:
-    """Counts of one part's words and contexts, with its occurrences in their order."""
-    part = part.assign(first=[d[:8] for d in part["docs"]]).sort_values(["first", "docs", "word"])
+    """Counts of one part's words and contexts for each block that has them; texts pass through."""
+    texts = part[part["word"].isna()][["part", "block", "texts", "lengths", "docs", "runs"]].rename(columns={"runs": "text_runs"})
+    part = part[part["word"].notna()].sort_values("block")
+    columns = [c.split()[0] for c in PART.split(", ")]
+    if part.empty:
+        return texts.reindex(columns=columns)
     join = lambda column, kind: np.concatenate([np.frombuffer(b, kind) for b in part[column]])
-    word, context, learn = join("word", np.uint64), join("context", np.uint16), join("learn", bool)
-    starts = np.cumsum([0, *(len(d) // 8 for d in part["docs"])])[:-1]
-    doc = join("doc", np.uint32).astype(np.int64) + np.repeat(starts, [len(d) // 4 for d in part["doc"]])
-    order = np.lexsort((context, word))
-    word, context, doc = word[order], context[order], doc[order]
-    new = np.concatenate([[True], (word[1:] != word[:-1]) | (context[1:] != context[:-1])])
-    at = np.flatnonzero(new)
-    count = np.add.reduceat(learn[doc].astype(np.int64), at)
-    word, context = word[at], context[at]
-    number = np.cumsum(np.concatenate([[0], word[1:] != word[:-1]]))
-    own = ~np.isin(word, frequent)
-    pairs, parent, customers = (np.zeros(len(at), np.float32) for _ in range(3))
+    words, runs, contexts, counts = join("word", np.uint64), join("runs", np.uint32), join("context", np.uint16), join("count", np.uint32)
+    known, word_of = np.unique(words, return_inverse=True)
+    # Blocks share pairs: count each pair once, over all blocks.
+    unique, first, pair_of = np.unique(np.repeat(word_of, runs) << 16 | contexts, return_index=True, return_inverse=True)
+    number, context = unique >> 16, unique & 0xFFFF
+    count = np.bincount(pair_of, counts, len(unique)).astype(np.int64)
+    total = np.bincount(number, count, len(known)).astype(np.uint32)
+    often = np.where(np.isin(known, frequent), np.searchsorted(frequent, known), -1).astype(np.int32)
+    own = often < 0
+    pairs, parent, sent = np.zeros(len(unique), np.float32), np.zeros(len(known), np.float32), np.zeros(len(known))
     if own.any():
-        dense = np.unique(number[own], return_inverse=True)[1]
-        found = sample_counts(dense, context[own], count[own], parts, int(part["part"].iloc[0]))
-        pairs[own], parent[own], customers[own] = found[0], found[1][dense], found[2][dense]
-    total = np.bincount(number, count)[number].astype(np.uint32)
-    runs = np.diff(np.concatenate([at, [len(doc)]])).astype(np.uint32)
-    kept = np.where(own, number.astype(np.uint64) + np.uint64(1 << 63), word)  # only frequent words are looked up again
-    columns = (kept, context, runs, count.astype(np.uint32), pairs, parent, total, customers, doc.astype(np.uint32), join("docs", np.int64))
-    return pd.DataFrame([(int(part["part"].iloc[0]), *(c.tobytes() for c in columns))], columns=[c.split()[0] for c in PART.split(", ")])
-
-
-def _totals(part: pd.Series, frequent: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
+        mine, dense = own[number], np.cumsum(own) - 1
+        pairs[mine], parent[own], sent[own] = sample_counts(dense[number[mine]], context[mine], count[mine], parts, int(part["part"].iloc[0]))
+    once = np.zeros(len(contexts), bool)
+    once[first] = True
+    sizes = np.array([len(b) // 8 for b in part["word"]], np.uint32)
+    found = {
+        "part": int(part["part"].iloc[0]), "blocks": part["block"].to_numpy(np.int64).tobytes(), "sizes": sizes.tobytes(),
+        "often": _squeezed(often[word_of]), "runs": _squeezed(runs), "parent": _squeezed(parent[word_of]), "total": _squeezed(total[word_of]),
+        "context": contexts.tobytes(), "count": _squeezed(count.astype(np.uint32)[pair_of]), "pairs": _squeezed(pairs[pair_of]),
+        "first": np.packbits(once).tobytes(), "parent_sum": parent.sum(dtype=float), "sent_sum": sent.sum(), "n_words": int((total[own] > 0).sum()),
+    }
+    rows = [found, *texts.to_dict("records")]
+    return pd.DataFrame(rows, columns=columns).astype({"n_words": "Int64", "block": "Int64"})
+
+
+def _totals(part: pd.Series, sums: np.ndarray) -> pd.DataFrame:
     """Sums over a part that the whole model needs; those by context are added to ``sums``."""
-    word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint16)
-    count, pairs = np.frombuffer(part["count"], np.uint32), np.frombuffer(part["pairs"], np.float32)
-    own = word >> np.uint64(63) == 1
-    own &= ~np.isin(word, frequent)
+    context = np.frombuffer(part["context"], np.uint16)
+    once = np.unpackbits(np.frombuffer(part["first"], np.uint8), count=len(context)).astype(bool)
+    often = np.repeat(_restored(part["often"], np.int32), _restored(part["runs"], np.uint32))
+    count, pairs = _restored(part["count"], np.uint32), _restored(part["pairs"], np.float32)
+    own, shared = once & (often < 0), once & (often >= 0)
     for total, values in zip(sums, (count, pairs)):
         total += np.bincount(context[own], values[own], len(total))
-    first = own & np.concatenate([[True], word[1:] != word[:-1]])
-    parent, sent = np.frombuffer(part["parent"], np.float32), np.frombuffer(part["customers"], np.float32)
-    known = np.unique(word[own & (count > 0)])
-    rows = [("parent", 0, 0, parent[first].sum(dtype=float)), ("sent", 0, 0, sent[first].sum(dtype=float)), ("words", 0, 0, len(known))]
-    often = pd.DataFrame({"kind": "frequent", "i": np.searchsorted(frequent, word[~own]), "j": context[~own].astype(int), "n": count[~own]})
-    return pd.concat([pd.DataFrame(rows, columns=["kind", "i", "j", "n"]), often]).astype({"n": float})
+    rows = [("parent", 0, 0, part["parent_sum"]), ("sent", 0, 0, part["sent_sum"]), ("words", 0, 0, part["n_words"])]
+    frequent = pd.DataFrame({"kind": "frequent", "i": often[shared], "j": context[shared], "n": count[shared]})
+    return pd.concat([pd.DataFrame(rows, columns=["kind", "i", "j", "n"]), frequent]).astype({"i": int, "j": int, "n": float})
 
 
 class _Model:
     """Totals of the whole model and the counts of frequent words."""
 
-    def __init__(self, frequent: np.ndarray, n_contexts: int, sums: pd.DataFrame):
-        self.frequent, self.n_contexts = frequent, n_contexts
+    def __init__(self, n_frequent: int, n_contexts: int, sums: pd.DataFrame):
+        self.n_contexts = n_contexts
         often = sums[sums["kind"] == "frequent"].sort_values(["i", "j"])
         word, context, count = often["i"].to_numpy(), often["j"].to_numpy(), often["n"].to_numpy().astype(np.int64)
         by_context = lambda values: np.bincount(context, values, n_contexts)
@@ -292,8 +335,7 @@ class _Model:
 
         self.keys = word * n_contexts + context
         self.pairs, parent, sent = sample_counts(word, context, count, 1, 1)
-        pad = lambda values: np.pad(values, (0, len(frequent) - len(values)))
-        self.parent, self.counts = pad(parent), np.bincount(word, count, len(frequent))
+        self.parent, self.counts = np.pad(parent, (0, n_frequent - len(parent))), np.bincount(word, count, n_frequent)
         customers = one("customers", n_contexts) + by_context(count)
         self.tokens, self.words = customers.sum(), one("words", 1)[0] + (self.counts > 0).sum()
         self.customers = STRENGTH + customers
@@ -303,24 +345,37 @@ class _Model:
         self.unseen = (1 - (one("parent", 1)[0] + parent.sum()) / self.sent) / (self.words + 1)
 
     def score(self, part: pd.Series) -> pd.DataFrame:
-        """Sums of one part by text."""
-        word, context = np.frombuffer(part["word"], np.uint64), np.frombuffer(part["context"], np.uint16).astype(np.int64)
-        pairs, parent, total = (np.frombuffer(part[c], t).astype(float) for c, t in (("pairs", np.float32), ("parent", np.float32), ("total", np.uint32)))
-        at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
-        often = self.frequent[at] == word
-        pairs[often] = self.pairs[np.searchsorted(self.keys, at[often] * self.n_contexts + context[often])]
-        parent[often], total[often] = self.parent[at[often]], self.counts[at[often]]
-        above = np.where(total > 0, parent / self.sent, self.unseen)
-        chance = np.log10(np.maximum(pairs / self.customers[context] + self.free[context] * above, 1e-300))
-        base = np.log10((total + 1) / (self.tokens + self.words + 1))
-        runs = np.frombuffer(part["runs"], np.uint32)
-        doc, docs = np.frombuffer(part["doc"], np.uint32), np.frombuffer(part["docs"], np.int64)
-        by_doc = lambda values: np.bincount(doc, np.repeat(values, runs), len(docs))
-        sums = pd.DataFrame({
-            "row": docs, "ends": by_doc(word == END), "n_tokens": np.bincount(doc, minlength=len(docs)), "n_known": by_doc(total > 0),
-            "base_score": by_doc(base), "score": by_doc(chance),
-        })
-        return sums.astype({"ends": np.int64, "n_tokens": np.int64, "n_known": np.int64})
+        """Chance of each pair and count of each word of one part, by block."""
+        often, runs, context = _restored(part["often"], np.int32), _restored(part["runs"], np.uint32), np.frombuffer(part["context"], np.uint16).astype(np.int64)
+        parent, total, pairs = (_restored(part[c], t).astype(float) for c, t in (("parent", np.float32), ("total", np.uint32), ("pairs", np.float32)))
+        shared = often >= 0
+        parent[shared], total[shared] = self.parent[often[shared]], self.counts[often[shared]]
+        of_pair = np.repeat(often, runs)
+        shared = of_pair >= 0
+        pairs[shared] = self.pairs[np.searchsorted(self.keys, of_pair[shared] * self.n_contexts + context[shared])]
+        above = np.repeat(np.where(total > 0, parent / self.sent, self.unseen), runs)
+        chance = np.log10(np.maximum(pairs / self.customers[context] + self.free[context] * above, 1e-300)).astype(np.float32)
+        upto = lambda sizes: np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        total, words = total.astype(np.int64), upto(np.frombuffer(part["sizes"], np.uint32))
+        ends = upto(runs)[words]
+        rows = [(chance[a:b].tobytes(), total[c:d].tobytes()) for a, b, c, d in zip(ends, ends[1:], words, words[1:])]
+        found = pd.DataFrame(rows, columns=["chance", "total"])
+        return found.assign(block=np.frombuffer(part["blocks"], np.int64), part=part["part"])[["block", "part", "chance", "total"]]
+
+
+def _sums_of_texts(block: pd.DataFrame, smoothed: float) -> pd.DataFrame:
+    """Sums of the texts of one block over their pairs."""
+    texts = block[block["texts"].notna()].iloc[0]
+    pieces = block[block["texts"].isna()].sort_values("part")
+    chance, total = np.frombuffer(b"".join(pieces["chance"]), np.float32), np.frombuffer(b"".join(pieces["total"]), np.int64)
+    lengths = np.frombuffer(texts["lengths"], np.uint32).astype(np.int64)
+    pair = np.cumsum(_restored(texts["texts"], np.int32), dtype=np.int64)
+    word = np.repeat(np.arange(len(total)), _restored(texts["text_runs"], np.uint32))[pair]
+    add = lambda values: np.add.reduceat(values, np.cumsum(lengths) - lengths)
+    return pd.DataFrame({
+        "row": np.frombuffer(texts["docs"], np.int64), "n_tokens": lengths, "n_known": add((total > 0).astype(np.int64)[word]),
+        "base_score": add(np.log10((total + 1) / smoothed)[word]), "score": add(chance.astype(float)[pair]),
+    })
 
 
 def document_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
