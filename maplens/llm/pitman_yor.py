@@ -11,8 +11,8 @@ evenly among as many of them as there are known words.
 Word counts grow with the corpus, so they are never gathered in one place.
 Texts are taken in blocks.  A block sends each of its (word, context) pairs
 once to the part that seats the word, gets the pair's probability back, and
-adds up its texts.  The few most frequent words are spread over all parts and
-only their counts meet.
+adds up its texts.  The few most frequent words are spread over all parts by
+context, and only two sums of each meet.
 """
 
 from __future__ import annotations
@@ -43,8 +43,8 @@ ROUNDS, AVERAGED = 4, 3
 PART_CHARS = 5_000_000
 # Words per block of texts.
 BLOCK_WORDS = 500_000
-# Words with more than this share of an average part's occurrences are spread over all parts.
-SPREAD_SHARE = 0.2
+# Words with more occurrences than an average part, times this, are spread over all parts by context.
+SPREAD_SHARE = 1.0
 
 
 class WordIds(dict):
@@ -88,28 +88,37 @@ def discount_of(counts: np.ndarray) -> float:
     return float(np.clip(ones / max(ones + 2 * twos, 1), 0.1, 0.95))
 
 
-def sample_counts(word: np.ndarray, context: np.ndarray, count: np.ndarray, parts: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sample_counts(
+    word: np.ndarray, context: np.ndarray, count: np.ndarray, share: np.ndarray, parts: int, seed: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Discounted counts of (word, context) pairs and, in the parent, of words.
 
     ``word`` numbers the words from 0.  Returns the pairs' discounted
     counts, the words' discounted parent counts, and the parent's customers,
     averaged over the last rounds.  ``parts`` scales this part's totals.
+    Words with a ``share`` of all occurrences have only some of their
+    contexts here; what the parent knows of them is scaled up to that share
+    for seating, and this part's portion is returned.
     """
     random = np.random.default_rng(seed)
-    n_words = int(word.max()) + 1 if len(word) else 0
+    n_words = len(share)
     totals = np.bincount(word, count, n_words)
-    parent = totals / max(totals.sum() * parts, 1)
+    customers_in_all = max(totals.sum() * parts, 1)
+    scale = np.where((share > 0) & (totals > 0), share * customers_in_all / np.maximum(totals, 1), 1)
+    parent = totals * scale / customers_in_all
     own, above = discount_of(count), discount_of(np.bincount(word[count > 0], minlength=n_words))
     fresh = (STRENGTH + own * parts * np.bincount(context[count > 0], minlength=int(context.max(initial=0)) + 1))[context]
     pairs, words, customers = np.zeros(len(word)), np.zeros(n_words), np.zeros(n_words)
     for i in range(ROUNDS):
         tables = seat(count, parent[word], fresh, own, random)
-        sent = np.bincount(word, tables, n_words).astype(np.int64)
-        shared = seat(sent, np.full(n_words, 1 / max(n_words * parts, 1)), np.full(n_words, STRENGTH + above * n_words * parts), above, random)
-        parent = np.maximum(sent - above * shared, 0) / max(sent.sum() * parts, 1)
+        sent = np.bincount(word, tables, n_words)
+        whole = np.ceil(sent * scale).astype(np.int64)
+        shared = seat(whole, np.full(n_words, 1 / max(n_words * parts, 1)), np.full(n_words, STRENGTH + above * n_words * parts), above, random)
+        left = np.maximum(sent - above * shared / scale, 0)
+        parent = left * scale / max(sent.sum() * parts, 1)
         if i >= ROUNDS - AVERAGED:
             pairs += (count - own * tables) / AVERAGED
-            words += (sent - above * shared) / AVERAGED
+            words += left / AVERAGED
             customers += sent / AVERAGED
     return pairs, words, customers
 
@@ -118,6 +127,7 @@ PIECE = "part long, block long, word binary, runs binary, context binary, count
 PART = (
     "part long, blocks binary, sizes binary, often binary, runs binary, parent binary, total binary, context binary, "
     "count binary, pairs binary, first binary, parent_sum double, sent_sum double, n_words long, "
+    "spread binary, spread_count binary, spread_parent binary, "
     "block long, texts binary, lengths binary, docs binary, text_runs binary"
 )
 SUMS = "row long, n_tokens long, n_known long, base_score double, score double"
@@ -136,7 +146,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     keyed = docs.select("text", "learn", F.xxhash64("doc_id", "text", "learn").alias("row"))
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(8, chars // PART_CHARS)
-    frequent, contexts = _frequent_words(docs, parts)
+    frequent, contexts, shares = _frequent_words(docs, parts)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, waiting, size = WordIds(), [], 0
@@ -152,23 +162,23 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield _block(block, waiting, frequent, contexts, parts)
 
     def learn(part: pd.DataFrame) -> pd.DataFrame:
-        return _learn_part(part, frequent, parts)
+        return _learn_part(part, frequent, shares, parts)
 
     learned = stored(keyed.mapInPandas(deal, PIECE).groupBy("part").applyInPandas(learn, PART), "word-parts")
     of_words, of_texts = learned.filter("blocks IS NOT NULL"), learned.filter("texts IS NOT NULL")
 
     def totals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, CLASSES + len(contexts)))
+        sums = {kind: np.zeros(n) for kind, n in sizes.items()}
         for batch in batches:
             for _, part in batch.iterrows():
-                yield _totals(part, sums)
-        yield pd.concat([_named(kind, n) for kind, n in zip(("customers", "pairs"), sums)])
-
-    read = of_words.select("often", "runs", "context", "count", "pairs", "first", "parent_sum", "sent_sum", "n_words")
-    sums = read.mapInPandas(totals, "kind string, i long, j long, n double")
-    # A few numbers for each context, and for each frequent word in the contexts where it stands.
-    collected = sums.groupBy("kind", "i", "j").agg(F.sum("n").alias("n")).toArrow().to_pandas()
-    model = _Model(len(frequent), CLASSES + len(contexts), collected)
+                _add_totals(part, sums)
+        yield pd.concat([pd.DataFrame({"kind": kind, "i": (i := np.flatnonzero(n)), "n": n[i]}) for kind, n in sums.items()])
+
+    sizes = {"all": 3} | dict.fromkeys(("customers", "pairs"), CLASSES + len(contexts)) | dict.fromkeys(("counts", "parents"), len(frequent))
+    read = of_words.select("context", "count", "pairs", "first", "parent_sum", "sent_sum", "n_words", "spread", "spread_count", "spread_parent")
+    # Two numbers for each context and for each frequent word.
+    collected = read.mapInPandas(totals, "kind string, i long, n double").groupBy("kind", "i").agg(F.sum("n").alias("n")).toArrow().to_pandas()
+    model = _Model({kind: np.bincount(own["i"], own["n"], n) for kind, n in sizes.items() for own in [collected[collected["kind"] == kind]]})
     shared = docs.sparkSession.sparkContext.broadcast(packed(model))
     tokens, smoothed = int(model.tokens), float(model.tokens + model.words + 1)
 
@@ -192,8 +202,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     return rows.join(by_row, "_row").drop("_row").withColumn("train_tokens", F.lit(tokens))
 
 
-def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted ids of words too frequent for one of ``parts`` parts, and of those that are contexts of their own.
+def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted ids of words too frequent for one of ``parts`` parts, of those that are contexts of their own, and the shares of the former.
 
     Words are counted over all texts.  The end is always too frequent.
     """
@@ -217,14 +227,11 @@ def _frequent_words(docs: DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray
     counts = stored(docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     # Fewer than parts / SPREAD_SHARE words can be that frequent.
-    ids = lambda share: [r.word for r in counts.filter(F.col("n") > share * total).select("word").collect()]
-    as_ids = lambda found: np.unique(np.array(found, np.int64).view(np.uint64))
-    return as_ids([END, *ids(SPREAD_SHARE / parts)]), as_ids(ids(OWN_CONTEXT))
-
-
-def _named(kind: str, sums: np.ndarray) -> pd.DataFrame:
-    i = np.flatnonzero(sums)
-    return pd.DataFrame({"kind": kind, "i": i, "j": 0, "n": sums[i]})
+    above = lambda share: {r.word: r.n / total for r in counts.filter((F.col("n") > share * total) | (F.col("word") == END)).collect()}
+    as_ids = lambda found: np.unique(np.array(list(found), np.int64).view(np.uint64))
+    shares = {END: 0.0} | above(SPREAD_SHARE / parts)
+    frequent = as_ids(shares)
+    return frequent, as_ids(above(OWN_CONTEXT)), np.array([shares[i] for i in frequent.view(np.int64).tolist()])
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -251,12 +258,12 @@ def _block(block: int, texts: list[tuple[int, bool, np.ndarray]], frequent: np.n
         at = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
         context = np.where(contexts[at] == before, CLASSES + at, context)
     words, number = np.unique(word, return_inverse=True)
-    part = (words // np.uint64(CLASSES) % np.uint64(parts)).astype(np.int64)
-    part[np.isin(words, frequent)] = int(docs[0]) % parts
-    order = np.argsort(part, kind="stable")
-    words, part, rank = words[order], part[order], np.empty(len(words), np.int64)
-    rank[order] = np.arange(len(words))
-    pairs, pair = np.unique(rank[number] << 16 | context, return_inverse=True)
+    part = (words // np.uint64(CLASSES) % np.uint64(parts)).astype(np.int64)[number]
+    spread = np.isin(words, frequent)[number]
+    part[spread] = (part[spread] + context[spread]) % parts
+    entries, entry = np.unique(part << 32 | number, return_inverse=True)
+    words, part = words[entries & 0xFFFFFFFF], entries >> 32
+    pairs, pair = np.unique(entry << 16 | context, return_inverse=True)
     count = np.bincount(pair, np.repeat(learn, lengths), len(pairs)).astype(np.uint32)
     runs = np.bincount(pairs >> 16, minlength=len(words)).astype(np.uint32)
     context, ends = (pairs & 0xFFFF).astype(np.uint16), np.concatenate([[0], np.cumsum(runs, dtype=np.int64)])
@@ -272,7 +279,7 @@ def _block(block: int, texts: list[tuple[int, bool, np.ndarray]], frequent: np.n
     return pd.DataFrame(rows, columns=[c.split()[0] for c in PIECE.split(", ")])
 
 
-def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.DataFrame:
+def _learn_part(part: pd.DataFrame, frequent: np.ndarray, shares: np.ndarray, parts: int) -> pd.DataFrame:
     """Counts of one part's words and contexts for each block that has them; texts pass through."""
     texts = part[part["word"].isna()][["part", "block", "texts", "lengths", "docs", "runs"]].rename(columns={"runs": "text_runs"})
     part = part[part["word"].notna()].sort_values("block")
@@ -288,11 +295,10 @@ def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.Data
     count = np.bincount(pair_of, counts, len(unique)).astype(np.int64)
     total = np.bincount(number, count, len(known)).astype(np.uint32)
     often = np.where(np.isin(known, frequent), np.searchsorted(frequent, known), -1).astype(np.int32)
-    own = often < 0
-    pairs, parent, sent = np.zeros(len(unique), np.float32), np.zeros(len(known), np.float32), np.zeros(len(known))
-    if own.any():
-        mine, dense = own[number], np.cumsum(own) - 1
-        pairs[mine], parent[own], sent[own] = sample_counts(dense[number[mine]], context[mine], count[mine], parts, int(part["part"].iloc[0]))
+    spread = often >= 0
+    share = np.where(spread, shares[often], 0)
+    pairs, parent, sent = sample_counts(number, context, count, share, parts, int(part["part"].iloc[0]))
+    pairs, parent = pairs.astype(np.float32), parent.astype(np.float32)
     once = np.zeros(len(contexts), bool)
     once[first] = True
     sizes = np.array([len(b) // 8 for b in part["word"]], np.uint32)
@@ -300,59 +306,44 @@ def _learn_part(part: pd.DataFrame, frequent: np.ndarray, parts: int) -> pd.Data
         "part": int(part["part"].iloc[0]), "blocks": part["block"].to_numpy(np.int64).tobytes(), "sizes": sizes.tobytes(),
         "often": _squeezed(often[word_of]), "runs": _squeezed(runs), "parent": _squeezed(parent[word_of]), "total": _squeezed(total[word_of]),
         "context": contexts.tobytes(), "count": _squeezed(count.astype(np.uint32)[pair_of]), "pairs": _squeezed(pairs[pair_of]),
-        "first": np.packbits(once).tobytes(), "parent_sum": parent.sum(dtype=float), "sent_sum": sent.sum(), "n_words": int((total[own] > 0).sum()),
+        "first": np.packbits(once).tobytes(), "parent_sum": parent.sum(dtype=float), "sent_sum": sent.sum(), "n_words": int((total[~spread] > 0).sum()),
+        "spread": often[spread].tobytes(), "spread_count": total[spread].tobytes(), "spread_parent": parent[spread].tobytes(),
     }
     rows = [found, *texts.to_dict("records")]
     return pd.DataFrame(rows, columns=columns).astype({"n_words": "Int64", "block": "Int64"})
 
 
-def _totals(part: pd.Series, sums: np.ndarray) -> pd.DataFrame:
-    """Sums over a part that the whole model needs; those by context are added to ``sums``."""
+def _add_totals(part: pd.Series, sums: dict[str, np.ndarray]) -> None:
+    """Add what the whole model needs of a part to ``sums``."""
     context = np.frombuffer(part["context"], np.uint16)
     once = np.unpackbits(np.frombuffer(part["first"], np.uint8), count=len(context)).astype(bool)
-    often = np.repeat(_restored(part["often"], np.int32), _restored(part["runs"], np.uint32))
-    count, pairs = _restored(part["count"], np.uint32), _restored(part["pairs"], np.float32)
-    own, shared = once & (often < 0), once & (often >= 0)
-    for total, values in zip(sums, (count, pairs)):
-        total += np.bincount(context[own], values[own], len(total))
-    rows = [("parent", 0, 0, part["parent_sum"]), ("sent", 0, 0, part["sent_sum"]), ("words", 0, 0, part["n_words"])]
-    frequent = pd.DataFrame({"kind": "frequent", "i": often[shared], "j": context[shared], "n": count[shared]})
-    return pd.concat([pd.DataFrame(rows, columns=["kind", "i", "j", "n"]), frequent]).astype({"i": int, "j": int, "n": float})
+    sums["customers"] += np.bincount(context[once], _restored(part["count"], np.uint32)[once], len(sums["customers"]))
+    sums["pairs"] += np.bincount(context[once], _restored(part["pairs"], np.float32)[once], len(sums["pairs"]))
+    sums["all"] += [part["parent_sum"], part["sent_sum"], part["n_words"]]
+    spread = np.frombuffer(part["spread"], np.int32)
+    sums["counts"][spread] += np.frombuffer(part["spread_count"], np.uint32)
+    sums["parents"][spread] += np.frombuffer(part["spread_parent"], np.float32)
 
 
 class _Model:
-    """Totals of the whole model and the counts of frequent words."""
-
-    def __init__(self, n_frequent: int, n_contexts: int, sums: pd.DataFrame):
-        self.n_contexts = n_contexts
-        often = sums[sums["kind"] == "frequent"].sort_values(["i", "j"])
-        word, context, count = often["i"].to_numpy(), often["j"].to_numpy(), often["n"].to_numpy().astype(np.int64)
-        by_context = lambda values: np.bincount(context, values, n_contexts)
-
-        def one(kind: str, size: int) -> np.ndarray:
-            found = sums[sums["kind"] == kind]
-            return np.bincount(found["i"], found["n"], size)
-
-        self.keys = word * n_contexts + context
-        self.pairs, parent, sent = sample_counts(word, context, count, 1, 1)
-        self.parent, self.counts = np.pad(parent, (0, n_frequent - len(parent))), np.bincount(word, count, n_frequent)
-        customers = one("customers", n_contexts) + by_context(count)
-        self.tokens, self.words = customers.sum(), one("words", 1)[0] + (self.counts > 0).sum()
-        self.customers = STRENGTH + customers
+    """Totals of the whole model."""
+
+    def __init__(self, sums: dict[str, np.ndarray]):
+        parent, sent, words = sums["all"]
+        self.parents, self.counts = sums["parents"], sums["counts"]
+        self.tokens, self.words = sums["customers"].sum(), words + (self.counts > 0).sum()
+        self.customers = STRENGTH + sums["customers"]
         # What the discounted counts leave free goes to the parent, and there to new words.
-        self.free = 1 - (one("pairs", n_contexts) + by_context(self.pairs)) / self.customers
-        self.sent = STRENGTH + one("sent", 1)[0] + sent.sum()
-        self.unseen = (1 - (one("parent", 1)[0] + parent.sum()) / self.sent) / (self.words + 1)
+        self.free = 1 - sums["pairs"] / self.customers
+        self.sent = STRENGTH + sent
+        self.unseen = (1 - parent / self.sent) / (self.words + 1)
 
     def score(self, part: pd.Series) -> pd.DataFrame:
         """Chance of each pair and count of each word of one part, by block."""
         often, runs, context = _restored(part["often"], np.int32), _restored(part["runs"], np.uint32), np.frombuffer(part["context"], np.uint16).astype(np.int64)
         parent, total, pairs = (_restored(part[c], t).astype(float) for c, t in (("parent", np.float32), ("total", np.uint32), ("pairs", np.float32)))
         shared = often >= 0
-        parent[shared], total[shared] = self.parent[often[shared]], self.counts[often[shared]]
-        of_pair = np.repeat(often, runs)
-        shared = of_pair >= 0
-        pairs[shared] = self.pairs[np.searchsorted(self.keys, of_pair[shared] * self.n_contexts + context[shared])]
+        parent[shared], total[shared] = self.parents[often[shared]], self.counts[often[shared]]
         above = np.repeat(np.where(total > 0, parent / self.sent, self.unseen), runs)
         chance = np.log10(np.maximum(pairs / self.customers[context] + self.free[context] * above, 1e-300)).astype(np.float32)
         upto = lambda sizes: np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
