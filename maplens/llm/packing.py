@@ -2,11 +2,10 @@
 
 Documents are tokenised once.  What remains to be decided depends only on
 how many pieces there are of each length, a table that never exceeds the
-capacity.  Best fit packs them longest first.  Where that leaves room,
-patterns of any number of pieces that fill a sequence are enumerated too, a
-non-negative least-squares fit says how often to repeat each pattern, and
-best fit packs the rest; the plan with fewer sequences counts.  Pieces then
-find their places by their rank among the pieces of equal length.
+capacity.  Patterns of pieces that fill a sequence are enumerated, a
+non-negative least-squares fit says how often to repeat each, and best fit
+packs the rest.  Pieces then find their places by their rank among the pieces
+of equal length.
 """
 
 from __future__ import annotations
@@ -28,8 +27,8 @@ CAPACITY = 2048
 END_OF_DOCUMENT = 0
 # Pieces of one length are ranked within buckets of about this many pieces.
 BUCKET_ROWS = 100_000
-# Patterns that leave a larger share of a sequence empty are not fitted.
-MOST_ROOM = 0.002
+# Shares of the fitted patterns to try, until a plan leaves no sequence to save.
+PATTERN_SHARES = (1, 0.3, 0.1, 0.03, 0.01, 0)
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -58,7 +57,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
 
 
 def full_patterns(counts: np.ndarray, partners: int = 32) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns of present lengths that leave hardly any room in a sequence.
+    """Patterns of present lengths that fill a sequence.
 
     ``counts[l]`` is the number of pieces of length ``l``.  Returns the
     lengths in each pattern, padded with 0, and how often each occurs in it.
@@ -78,7 +77,7 @@ def full_patterns(counts: np.ndarray, partners: int = 32) -> tuple[np.ndarray, n
         sizes.append(size)
         times.append(room // np.maximum(size, 1) * (size > 0))
         room = room - sizes[-1] * times[-1]
-    full = room <= capacity * MOST_ROOM
+    full = room == 0
     return np.stack(sizes, 1)[full], np.stack(times, 1)[full]
 
 
@@ -123,31 +122,40 @@ def best_fit(left: np.ndarray) -> Plan:
     return plan
 
 
-def fitted_plan(left: np.ndarray) -> Plan:
-    """Repeat full patterns as often as pieces allow, and pack the rest by best fit."""
+def apply_patterns(left: np.ndarray, sizes: np.ndarray, times: np.ndarray, repeats: np.ndarray) -> Plan:
+    """Repeat each pattern as often as wanted or as pieces allow, and pack the rest by best fit."""
     plan, left = [], left.copy()
-    sizes, times = full_patterns(left)
-    if len(sizes):
-        repeats = np.floor(fit_repeats(sizes, times, left) + 1e-6).astype(int)
-        for i in np.flatnonzero(repeats):
-            pattern = np.sort(np.repeat(sizes[i], times[i]))[::-1]
-            used, n = np.unique(pattern, return_counts=True)
-            most = min(int(repeats[i]), int((left[used] // n).min()))
-            if most:
-                left[used] -= most * n
-                plan.append((tuple(pattern.tolist()), most))
+    for size, often, wanted in zip(sizes, times, repeats):
+        used, at = np.unique(size[often > 0], return_inverse=True)
+        n = np.bincount(at, often[often > 0]).astype(int)
+        most = min(int(wanted), int((left[used] // n).min()))
+        if most:
+            left[used] -= most * n
+            plan.append((tuple(np.repeat(used, n)[::-1].tolist()), most))
     return plan + best_fit(left)
 
 
 def plan_sequences(counts: np.ndarray) -> Plan:
-    """Patterns and how many sequences follow each, using every piece exactly once."""
+    """Patterns and how many sequences follow each, using every piece exactly once.
+
+    Fitted repeats are rounded up, the largest first.  Where that leaves too
+    few short pieces to fill the last sequences, fewer patterns are taken.
+    """
     left = counts.astype(int)
     left[0] = 0
-    sequences = lambda plan: sum(repeats for _, repeats in plan)
-    plan, capacity = best_fit(left), len(left) - 1
-    if sequences(plan) * capacity - int(left @ np.arange(len(left))) < capacity:
-        return plan  # no plan needs fewer
-    return min(plan, fitted_plan(left), key=sequences)
+    sizes, times = full_patterns(left) if left.any() else (np.zeros((0, 1), int),) * 2
+    fitted = fit_repeats(sizes, times, left) if len(sizes) else np.zeros(0)
+    order = np.argsort(-fitted, kind="stable")[: np.count_nonzero(fitted)]
+    repeats, needed = np.ceil(fitted[order]), -(-int(left @ np.arange(len(left))) // (len(left) - 1))
+    best = None
+    for share in PATTERN_SHARES:
+        taken = order[: int(len(order) * share)]
+        plan = apply_patterns(left, sizes[taken], times[taken], repeats[: len(taken)])
+        if best is None or sum(n for _, n in plan) < sum(n for _, n in best):
+            best = plan
+        if sum(n for _, n in best) == needed:
+            break  # no plan needs fewer
+    return best
 
 
 def places(plan: Plan) -> np.ndarray:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from maplens.llm.packing import pack_documents, plan_sequences
+from maplens.llm.packing import full_patterns, pack_documents, plan_sequences
 
 TEXTS = [
     "Σας ΟΔΟΣ İstanbul <|endoftext|> a<|endoftext|>b it's I'LL 12 ３４ é é 漢字 ab\x85c 😀!!",
@@ -75,3 +75,15 @@ def test_short_documents_fill_sequences(spark):
     taken = {(r.sequence_id, r.offset + k) for r in rows for k in range(r.length)}
     assert len(taken) == sum(r.length for r in rows) == 1500 and max(at for _, at in taken) < 30
     assert len({r.sequence_id for r in rows}) == 50
+
+
+def test_fitted_patterns_fill_most_sequences():
+    rng = np.random.default_rng(5)
+    counts = np.bincount(np.minimum(rng.lognormal(5.5, 0.9, 20_000), 2048).astype(int), minlength=2049)
+    sizes, times = full_patterns(counts)
+    assert ((sizes * times).sum(1) == 2048).all()
+    fitted = {tuple(sorted(np.repeat(s, t).tolist(), reverse=True)) for s, t in zip(sizes, times)}
+    plan = plan_sequences(counts)
+    used = sum(n for _, n in plan)
+    assert sum(n for pattern, n in plan if pattern in fitted) > used / 2
+    assert used <= -(-int(counts @ np.arange(2049)) // 2048) + 1
