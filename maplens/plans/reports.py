@@ -9,6 +9,7 @@ long table of cells for all reports of both dialects.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,8 +101,24 @@ BDM_HEADERS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+def compute(*tables: DataFrame) -> None:
+    """Compute persisted tables, one after the other, before concurrent jobs read them.
+
+    Jobs that find a table missing at the same time each compute it again,
+    once on every executor.
+    """
+    for table in tables:
+        table.count()
+
+
 def pc_reports(pc: PcCorpus, connections: DataFrame, graphs: MappingGraphs) -> dict[str, DataFrame]:
-    """The thirteen PC reports, keyed by report name."""
+    """The thirteen PC reports, keyed by report name.
+
+    What several of them read is computed here: the model tables, and the
+    connectors with both ends resolved, which three reports start from.
+    """
+    compute(pc.documents, keep(pc.mappings), pc.instances, pc.connectors, pc.transformations, pc.ports, pc.properties, pc.groups)
+    compute(keep(pc_plans.resolved_connectors_of(pc)))
     return {
         "main": report_main_of(graphs, "PC"),
         "source": pc_plans.report_source_of(pc, connections),
@@ -120,7 +137,13 @@ def pc_reports(pc: PcCorpus, connections: DataFrame, graphs: MappingGraphs) -> d
 
 
 def bdm_reports(b: BdmCorpus, graphs: MappingGraphs) -> dict[str, DataFrame]:
-    """The seventeen BDM reports, keyed by report name."""
+    """The seventeen BDM reports, keyed by report name.
+
+    What several of them read is computed here: the model tables, and the
+    links between ports, which three reports start from.
+    """
+    compute(b.documents, keep(b.mappings), b.transformations, b.instances, b.port_catalog, b.instance_ports, b.endpoints)
+    compute(keep(bdm_plans.port_neighbours_of(b)))
     return {
         "main": report_main_of(graphs, "BDM"),
         "source": bdm_plans.report_source_of(b),
@@ -159,10 +182,8 @@ def write_reports(
 
 def manifest(mappings: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """Rows per (mapping, report), zero included."""
-    counts = None
-    for name, df in reports.items():
-        c = df.groupBy("doc_id", "mapping_name").agg(F.count("*").alias("n_rows")).withColumn("report", F.lit(name))
-        counts = c if counts is None else counts.unionByName(c)
+    keys = [df.select("doc_id", "mapping_name", F.lit(name).alias("report")) for name, df in reports.items()]
+    counts = reduce(DataFrame.unionByName, keys).groupBy("doc_id", "mapping_name", "report").agg(F.count("*").alias("n_rows"))
     grid = mappings.select(F.col("doc_id").cast("bigint"), "mapping_name").distinct().withColumn(
         "report", F.explode(F.array(*[F.lit(n) for n in reports]))
     )

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 from samples import BDM_EXPORT, PC_EXPORT, T0, bdm_exports, pc_exports
 
 from maplens.functions import after_first, datatype_of, first_word, kind_of, split_bdm_condition, split_pc_condition
@@ -86,3 +87,10 @@ def test_csv_round_trip_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
     empty = spark.createDataFrame([], "mapping_name string")
     write_report(empty, [("mapping_name", "Mapping Reference")], str(tmp_path / "empty"))
     assert read_report(spark, str(tmp_path / "empty")).count() == 0
+
+
+def test_documents_of_one_file_block_are_parsed_by_many_tasks(spark):
+    exports = pc_exports(spark, [(i, PC_EXPORT, T0, T0) for i in range(40)]).coalesce(1)
+    parts = PcCorpus(exports).documents.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(p["count"] for p in parts) == 40
+    assert len(parts) > 1 and max(p["count"] for p in parts) < 25
